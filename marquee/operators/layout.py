@@ -230,15 +230,18 @@ def refresh_partitions(batch: DataFrame, table: str) -> DataFrame:
     """Insert ``batch`` into the partitioned ``table``, replacing only the
     partitions present in the batch (dynamic overwrite) and keeping all
     others.  Columns are matched by position, as the stored table orders
-    them, so the batch is reordered to the table's columns first."""
+    them, so the batch is reordered to the table's columns first.  Catalogue
+    inserts take the overwrite mode only from the session, so it is set to
+    dynamic for this insert alone and restored afterwards."""
     spark = batch.sparkSession
     columns = spark.table(table).columns
-    (
-        batch.select(*columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        batch.select(*columns).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, previous)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
