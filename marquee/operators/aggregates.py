@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.expressions import printf_round2
 from marquee.operators._sql import delimited_rows, printf2, strip
-from marquee.sources.delimited import WHITESPACE
+from marquee.sources.delimited import strip_whitespace
 
 
 def movie_rating_stats(rows: DataFrame) -> DataFrame:
@@ -49,14 +49,13 @@ def genre_movie_counts(movie_lines: DataFrame, line_col: str = "line") -> DataFr
     and empty pieces dropped.  The id is never checked, and every piece counts
     each time it appears.
     """
-    strip_ws = rf"^{WHITESPACE}+|{WHITESPACE}+\z"
-    stripped = F.regexp_replace(F.col(line_col), strip_ws, "")
+    stripped = strip_whitespace(F.col(line_col))
     fields = F.split(stripped, "::", -1)
     third = movie_lines.select(stripped.alias("s"), fields.alias("f")).where(
         (F.col("s") != "") & (F.size("f") >= 3)
     )
     pieces = third.select(F.explode(F.split(F.get(F.col("f"), 2), r"\|", -1)).alias("piece"))
-    genres = pieces.select(F.regexp_replace("piece", strip_ws, "").alias("genre")).where(F.col("genre") != "")
+    genres = pieces.select(strip_whitespace(F.col("piece")).alias("genre")).where(F.col("genre") != "")
     return genres.groupBy("genre").agg(F.count(F.lit(1)).alias("num_movies"))
 
 

@@ -17,10 +17,10 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators._sql import delimited_rows, int_value, num_value, strip
 
-WHITESPACE = r"[ \t\n\x0B\f\r]"
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -28,50 +28,80 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_VALUE = "bad_value"
 
 
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def strip_whitespace(text: Column) -> Column:
     """Remove leading and trailing spaces, tabs, carriage returns and line feeds."""
-    return F.regexp_replace(text, rf"^{WHITESPACE}+|{WHITESPACE}+\z", "")
+    return F.trim(text, F.lit(WHITESPACE_CHARS))
 
 
 def integer_value(text: Column) -> Column:
     """Decimal integer text (white space around it allowed) as BIGINT, else NULL."""
-    stripped = strip_whitespace(text)
-    return F.when(stripped.rlike(INTEGER_TEXT), stripped.try_cast("bigint"))
+    return _integer(strip_whitespace(text))
 
 
 def number_value(text: Column) -> Column:
     """Finite decimal number text (white space around it allowed) as DOUBLE, else NULL."""
-    stripped = strip_whitespace(text)
+    return _number(strip_whitespace(text))
+
+
+def _integer(stripped: Column) -> Column:
+    return F.when(stripped.rlike(INTEGER_TEXT), stripped.try_cast("bigint"))
+
+
+def _number(stripped: Column) -> Column:
     return F.when(stripped.rlike(NUMBER_TEXT), stripped.try_cast("double"))
 
 
 def _classified(lines: DataFrame, min_fields: int, sep: str, line_col: str) -> DataFrame:
-    stripped = strip_whitespace(F.col(line_col))
-    fields = F.split(stripped, re.escape(sep), -1)
-    user_id = integer_value(F.get(fields, 0))
-    movie_id = integer_value(F.get(fields, 1))
-    rating = number_value(F.get(fields, 2))
+    """Lines with their stripped fields, typed values and status.
+
+    Built in stages so that every expensive expression runs once per line:
+    the stripped field array is one projection, the typed values a second
+    one that only refers to it.  (Catalyst keeps the two apart because the
+    array is referenced several times.)
+    """
+    fields = F.transform(F.split(strip_whitespace(F.col(line_col)), re.escape(sep), -1), strip_whitespace)
+    staged = lines.select("*", fields.alias("_f"))
+    f = F.col("_f")
+    typed = staged.select(
+        "*",
+        _integer(F.get(f, 0)).alias("_user_id"),
+        _integer(F.get(f, 1)).alias("_movie_id"),
+        _number(F.get(f, 2)).alias("_rating"),
+        _integer(F.get(f, 3)).alias("_timestamp_val"),
+    )
+    blank = (F.size(f) == 1) & (F.get(f, 0) == "")
     status = (
-        F.when(stripped == "", F.lit(None))
-        .when(F.size(fields) < min_fields, F.lit(TOO_FEW_FIELDS))
-        .when(user_id.isNull() | movie_id.isNull() | rating.isNull(), F.lit(BAD_VALUE))
+        F.when(blank, F.lit(None))
+        .when(F.size(f) < min_fields, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("_user_id").isNull() | F.col("_movie_id").isNull() | F.col("_rating").isNull(), F.lit(BAD_VALUE))
         .otherwise(F.lit("ok"))
     )
-    return lines.select(
-        "*",
-        user_id.alias("_user_id"),
-        movie_id.alias("_movie_id"),
-        rating.alias("_rating"),
-        integer_value(F.get(fields, 3)).alias("_timestamp_val"),
-        status.alias("_status"),
-    )
+    return typed.select("*", status.alias("_status"))
+
+
+def _keep(df: DataFrame, condition: Column, *columns: Column) -> DataFrame:
+    """Rows meeting ``condition``, as a generator over a one-or-zero element
+    array rather than a filter, so the condition is not pushed below the
+    staged projections (which would evaluate them again inside it)."""
+    row = F.struct(*columns)
+    return df.select(F.inline(F.when(condition, F.array(row)).otherwise(F.array().cast(T.ArrayType(row_type(df, columns))))))
+
+
+def row_type(df: DataFrame, columns) -> T.StructType:
+    """The struct type of ``columns`` over ``df``."""
+    return df.select(F.struct(*columns).alias("r")).schema["r"].dataType
 
 
 def read_delimited(lines: DataFrame, min_fields: int = 3, sep: str = "::", line_col: str = "line") -> DataFrame:
     """Rating rows (user_id BIGINT, movie_id BIGINT, rating DOUBLE,
     timestamp_val BIGINT) from the lines the tolerant reader keeps."""
     parsed = _classified(lines, min_fields, sep, line_col)
-    return parsed.where(F.col("_status") == "ok").select(
+    return _keep(
+        parsed,
+        F.col("_status") == "ok",
         F.col("_user_id").alias("user_id"),
         F.col("_movie_id").alias("movie_id"),
         F.col("_rating").alias("rating"),
@@ -89,11 +119,14 @@ def rejected_lines(
     """Non-blank lines the tolerant reader drops: ``line_no, line, reason``
     with reason ``too_few_fields`` or ``bad_value``.  Values are unstripped."""
     parsed = _classified(lines, min_fields, sep, line_col)
-    return parsed.where(F.col("_status").isin(TOO_FEW_FIELDS, BAD_VALUE)).select(
-        F.col(id_col).alias("line_no"), F.col(line_col).alias("line"), F.col("_status").alias("reason")
+    return _keep(
+        parsed,
+        F.col("_status").isin(TOO_FEW_FIELDS, BAD_VALUE),
+        F.col(id_col).alias("line_no"),
+        F.col(line_col).alias("line"),
+        F.col("_status").alias("reason"),
     )
 
-
 READ_DELIMITED_SQL = f"SELECT user_id, movie_id, rating, timestamp_val FROM {delimited_rows()}"
 
 REJECTED_LINES_SQL = f"""

@@ -76,14 +76,19 @@ def parse_lines(
     """Parse a text column with a whole-line pattern into typed columns."""
     regex = whole_line(pattern)
     line = F.col(line_col)
-    matched = line.rlike(regex)
-    parts = F.split(line, "::", len(fields)) if splittable else None
+    # Stage 1 matches and splits each line once; stage 2 only reads those
+    # columns, so no pattern runs more than once per line.
+    if splittable:
+        groups = F.split(line, "::", len(fields))
+    else:
+        groups = F.array(*[F.regexp_extract(line, regex, i) for i in range(1, len(fields) + 1)])
+    staged = lines.select(line.rlike(regex).alias("_matched"), groups.alias("_groups"))
     columns: list[Column] = []
-    for index, (name, type_name) in enumerate(fields, start=1):
-        raw = parts.getItem(index - 1) if splittable else F.regexp_extract(line, regex, index)
+    for index, (name, type_name) in enumerate(fields):
+        raw = F.get(F.col("_groups"), index)
         value = raw if type_name == "string" else strict_integer(raw, type_name)
-        columns.append(F.when(matched, value).cast(type_name).alias(name))
-    return lines.select(*columns)
+        columns.append(F.when(F.col("_matched"), value).cast(type_name).alias(name))
+    return staged.select(*columns)
 
 
 def _profile(patterns: dict[str, str], profile: str) -> str:

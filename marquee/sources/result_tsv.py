@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.sources.delimited import WHITESPACE, integer_value, number_value
+from marquee.sources.delimited import integer_value, number_value, strip_whitespace
 
 
 def _field_text(df: DataFrame, name: str):
@@ -47,7 +47,7 @@ def read_result_tsv(spark: SparkSession, path: str) -> DataFrame:
     blank and malformed lines are dropped.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
-    stripped = F.regexp_replace(F.col("value"), rf"^{WHITESPACE}+|{WHITESPACE}+\z", "")
+    stripped = strip_whitespace(F.col("value"))
     fields = F.split(stripped, "\t", -1)
     parsed = raw.select(
         F.size(fields).alias("_n"),
