@@ -40,7 +40,7 @@ def register_tables(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, path in locations.items():
         qualified = _qualified(name, database)
-        exists = spark.catalog.tableExists(name, database) if database else spark.catalog.tableExists(name)
+        exists = spark.catalog.tableExists(f"{database}.{name}" if database else name)
         if exists and replace:
             spark.sql(f"DROP TABLE IF EXISTS {qualified}")
             exists = False
