@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.expressions import age_group, user_bucket
-from marquee.operators._sql import age_group as sql_age_group, spark_bucket_ctes
+from marquee.functions.expressions import age_group, round_mean_half_away, user_bucket
+from marquee.operators._sql import age_group as sql_age_group, round_mean as sql_round_mean, spark_bucket_ctes
 
 
 def count_with_rating(ratings_partitioned: DataFrame, rating: int = 5) -> DataFrame:
@@ -129,3 +129,22 @@ SELECT movie_id, count(*) AS num_5star_ratings FROM b_out
 WHERE rating = 5 AND bucket = 1 AND movie_id IS NOT NULL
 GROUP BY movie_id ORDER BY num_5star_ratings DESC, movie_id LIMIT 10
 """
+
+
+def rating_year_trend(ratings_by_year: DataFrame) -> DataFrame:
+    """Ratings and mean rating per UTC year, from the year-partitioned table
+    (NULL year for NULL timestamps), ordered by year.  Each partition is
+    aggregated where it lies; only one row per year and task is shuffled."""
+    per_year = ratings_by_year.groupBy("year_rated").agg(
+        F.count(F.lit(1)).alias("num_ratings"), F.sum("rating").alias("s"), F.count("rating").alias("c")
+    )
+    return per_year.select(
+        "year_rated", "num_ratings", round_mean_half_away("s", "c").alias("avg_rating")
+    ).orderBy(F.col("year_rated").asc_nulls_last())
+
+
+RATING_YEAR_TREND_SQL = f"""
+SELECT CAST(year(epoch_ms(timestamp_val * 1000)) AS INTEGER) AS year_rated, count(*) AS num_ratings,
+       {sql_round_mean('sum(rating)', 'count(rating)')} AS avg_rating
+FROM ratings GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

@@ -281,6 +281,10 @@ def demographic_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.demographic_ratings(rb, ub)
 
 
+def rating_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.rating_year_trend(layout.partition_by_year(_t(spark, data_dir, "ratings")))
+
+
 def sampled_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sampled_top_items(layout.partition_and_bucket(_t(spark, data_dir, "ratings")))
 

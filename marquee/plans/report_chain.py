@@ -75,3 +75,21 @@ def report_chain(
     summary = dataset_summary(rows, movies, users)
     summary.write.mode("error").parquet(f"{base}/reports/dataset_summary")
     return spark.read.parquet(f"{base}/reports/dataset_summary")
+
+
+def _report_summary_sql() -> str:
+    from marquee.sources.regex_scan import READ_MOVIES_SQL, READ_RATINGS_SQL, READ_USERS_SQL
+
+    return f"""
+WITH r AS ({READ_RATINGS_SQL}), m AS ({READ_MOVIES_SQL}), u AS ({READ_USERS_SQL}),
+t AS (SELECT (SELECT count(DISTINCT movie_id) FROM m) AS total_movies,
+             (SELECT count(*) FROM r WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL) AS total_ratings,
+             (SELECT count(*) FROM u WHERE gender IN ('M', 'F')) AS total_users)
+SELECT total_movies, total_ratings, total_users,
+       CASE WHEN total_movies > 0 THEN total_ratings // total_movies ELSE 0 END AS votes_per_movie,
+       CASE WHEN total_users > 0 THEN total_ratings // total_users ELSE 0 END AS votes_per_user
+FROM t
+"""
+
+
+REPORT_CHAIN_SUMMARY_SQL = _report_summary_sql()
