@@ -165,3 +165,12 @@ def test_bucket_means_empty_bucket(golden):
     r, _, _ = golden
     got = {x.bucket: x.avg_rating_sample for x in sampling.bucket_means(r.where(F.col("user_id") == 1), (1, 2), 2).collect()}
     assert got == {1: None, 2: 3.5}
+
+
+def test_counts_sum_to_the_rows(rows):
+    total = rows.count()
+    movie_sum = aggregates.movie_rating_stats(rows).agg(F.sum("num_ratings")).collect()[0][0]
+    user_sum = aggregates.user_activity(rows).agg(F.sum("num_ratings")).collect()[0][0]
+    assert movie_sum == user_sum == total
+    # Without out-of-range ratings the distribution also accounts for every row.
+    assert reports.rating_distribution(rows).agg(F.sum("num_ratings")).collect()[0][0] == total
