@@ -9,6 +9,7 @@ joins.  Each write replaces the earlier content of its table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -206,13 +207,20 @@ def build_layouts(spark: SparkSession, ratings: DataFrame, users: DataFrame) ->
     check that every copy counts exactly the rows of its source.
 
     Returns one row per table (the two sources and the seven copies)."""
-    partition_by_rating(ratings)
-    partition_by_gender(users)
-    partition_by_year(ratings)
-    bucket_ratings(ratings)
-    bucket_users(users)
-    partition_and_bucket(ratings)
-    write_sorted_orc(ratings)
+    writes = [
+        lambda: partition_by_rating(ratings),
+        lambda: partition_by_gender(users),
+        lambda: partition_by_year(ratings),
+        lambda: bucket_ratings(ratings),
+        lambda: bucket_users(users),
+        lambda: partition_and_bucket(ratings),
+        lambda: write_sorted_orc(ratings),
+    ]
+    # The seven writes are independent jobs; submitted together, Spark runs
+    # them side by side on the free executors instead of one after another.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(write) for write in writes]:
+            future.result()
     for name in LAYOUT_SOURCES:
         describe_layout(spark, name).collect()
         if name not in ("ratings_bucketed", "users_bucketed"):

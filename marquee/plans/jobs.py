@@ -345,12 +345,12 @@ def load_and_register_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the parsed drops, register them (replacing earlier entries) and
-    list them."""
+    """Store the parsed drops, register them (keeping entries that already
+    exist) and list them."""
     storage = fresh_path(spark, "registered")
     parsed = parse_sources(*_lines(spark, data_dir))
     locations = {name: catalog.store_table_files(df, f"{storage}/{name}") for name, df in parsed.items()}
-    return catalog.register_tables(spark, locations, replace=True)
+    return catalog.register_tables(spark, locations)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
