@@ -38,6 +38,7 @@ def write_layout(
     compression: str | None = None,
     one_file_per_bucket: bool = True,
     files_per_bucket: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write ``df`` as catalogue table ``table`` (replacing it) and return the
     table read back.
@@ -48,7 +49,8 @@ def write_layout(
     in parallel over all pairs.  Otherwise ``files_per_bucket`` tasks share
     each bucket (hash partitioning into ``num_buckets * files_per_bucket``
     keeps every bucket's rows apart), so large tables are not written by only
-    ``num_buckets`` tasks.
+    ``num_buckets`` tasks.  ``options`` go to the writer, e.g.
+    ``format="csv", options={"sep": "\x01"}`` for a delimited text layout.
     """
     partitions, buckets, sorts = _as_list(partition_by), _as_list(bucket_by), _as_list(sort_by)
     spark = df.sparkSession
@@ -68,6 +70,8 @@ def write_layout(
     writer = out.write.mode("overwrite").format(format)
     if compression:
         writer = writer.option("compression", compression)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
     if partitions:
         writer = writer.partitionBy(*partitions)
     if buckets:

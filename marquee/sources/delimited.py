@@ -109,6 +109,15 @@ def read_delimited(lines: DataFrame, min_fields: int = 3, sep: str = "::", line_
     )
 
 
+def read_delimited_file(
+    spark, path: str, min_fields: int = 3, sep: str = "::", encoding: str = "ISO-8859-1"
+) -> DataFrame:
+    """:func:`read_delimited` over text files (decoded from ``encoding``)."""
+    from marquee.sources.regex_scan import read_text_lines
+
+    return read_delimited(read_text_lines(spark, path, encoding), min_fields, sep)
+
+
 def rejected_lines(
     lines: DataFrame,
     min_fields: int = 3,

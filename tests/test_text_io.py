@@ -59,3 +59,18 @@ def test_register_replace_and_keep(spark, scratch_dir):
     catalog.register_tables(spark, {"movies_case": second}, database="case_db", replace=True)
     assert spark.table("case_db.movies_case").count() == 2
     assert os.path.isdir(first) and spark.read.parquet(first).count() == 1
+
+
+def test_delimited_file_reader(spark, scratch_dir):
+    path = _write_latin1(scratch_dir, "r.dat", RATING_LINES + ["", "1::2"])
+    assert delimited.read_delimited_file(spark, path).count() == len(RATING_LINES)
+
+
+def test_text_layout_with_control_separator(spark):
+    from marquee.operators.layout import write_layout
+
+    df = spark.createDataFrame([(1, 10, 5, 0), (2, 11, None, 1)], "user_id bigint, movie_id bigint, rating int, timestamp_val bigint")
+    stored = write_layout(df, "ratings_text_case", partition_by="rating", format="csv", options={"sep": "\x01"})
+    assert sorted(tuple(r) for r in stored.select("user_id", "movie_id", "rating", "timestamp_val").collect()) == [
+        (1, 10, 5, 0), (2, 11, None, 1)
+    ]
