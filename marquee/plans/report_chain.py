@@ -10,6 +10,7 @@ files.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,14 @@ from marquee.sources.result_tsv import read_result_tsv, write_result_tsv
 log = logging.getLogger(__name__)
 
 
+def _run_together(*writes) -> None:
+    """Submit independent write jobs together, so Spark runs them side by
+    side; any failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(write) for write in writes]:
+            future.result()
+
+
 def report_chain(
     spark: SparkSession,
     rating_lines: DataFrame,
@@ -56,9 +65,11 @@ def report_chain(
     ).withColumn("rating", F.col("rating").cast("double"))
 
     stats = movie_rating_stats(rows)
-    write_result_tsv(stats, f"{base}/results/avg_ratings")
-    write_result_tsv(ranked_top_movies(stats), f"{base}/results/top_movies")
-    write_result_tsv(movie_cooccurrence(rows), f"{base}/results/cooccurrence")
+    _run_together(
+        lambda: write_result_tsv(stats, f"{base}/results/avg_ratings"),
+        lambda: write_result_tsv(ranked_top_movies(stats), f"{base}/results/top_movies"),
+        lambda: write_result_tsv(movie_cooccurrence(rows), f"{base}/results/cooccurrence"),
+    )
 
     per_movie = read_result_tsv(spark, f"{base}/results/avg_ratings")
     reports = {
@@ -70,10 +81,13 @@ def report_chain(
         "gender_summary": gender_summary(rows, users),
         "user_demographics": user_demographics(users),
     }
-    for name, df in reports.items():
-        df.write.mode("error").parquet(f"{base}/reports/{name}")
-    summary = dataset_summary(rows, movies, users)
-    summary.write.mode("error").parquet(f"{base}/reports/dataset_summary")
+    reports["dataset_summary"] = dataset_summary(rows, movies, users)
+    _run_together(
+        *[
+            (lambda name=name, df=df: df.write.mode("error").parquet(f"{base}/reports/{name}"))
+            for name, df in reports.items()
+        ]
+    )
     return spark.read.parquet(f"{base}/reports/dataset_summary")
 
 
