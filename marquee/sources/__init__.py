@@ -1,7 +1,7 @@
 """Readers and writers: raw text drops, result folders and the catalogue."""
 
 from marquee.sources.catalog import list_tables, preview, register_tables, store_table_files, table_counts
-from marquee.sources.delimited import read_delimited, rejected_lines
+from marquee.sources.delimited import read_delimited, read_delimited_file, read_split, rejected_lines
 from marquee.sources.regex_scan import (
     parse_movies,
     parse_ratings,
@@ -20,9 +20,11 @@ __all__ = [
     "parse_users",
     "preview",
     "read_delimited",
+    "read_delimited_file",
     "read_movies",
     "read_ratings",
     "read_result_tsv",
+    "read_split",
     "read_text_lines",
     "read_users",
     "register_tables",

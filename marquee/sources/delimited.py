@@ -46,40 +46,54 @@ def number_value(text: Column) -> Column:
     return _number(strip_whitespace(text))
 
 
-def _integer(stripped: Column) -> Column:
-    return F.when(stripped.rlike(INTEGER_TEXT), stripped.try_cast("bigint"))
+def _integer(stripped: Column, type_name: str = "bigint") -> Column:
+    return F.when(stripped.rlike(INTEGER_TEXT), stripped.try_cast(type_name))
 
 
 def _number(stripped: Column) -> Column:
     return F.when(stripped.rlike(NUMBER_TEXT), stripped.try_cast("double"))
 
 
-def _classified(lines: DataFrame, min_fields: int, sep: str, line_col: str) -> DataFrame:
-    """Lines with their stripped fields, typed values and status.
+# Field order and types of a rating line.
+RATING_FIELDS = [("user_id", "bigint"), ("movie_id", "bigint"), ("rating", "double"), ("timestamp_val", "bigint")]
+
+
+def _classified(
+    lines: DataFrame, fields: list[tuple[str, str]], min_fields: int, sep: str, line_col: str
+) -> DataFrame:
+    """Lines with their fields, typed values and status.
 
     Built in stages so that every expensive expression runs once per line:
-    the stripped field array is one projection, the typed values a second
-    one that only refers to it.  (Catalyst keeps the two apart because the
-    array is referenced several times.)
+    the split field array is one projection, the typed values a second one
+    that only refers to it.  (Catalyst keeps the two apart because the array
+    is referenced several times.)  Numbers may carry white space around
+    them; text fields are kept as split.
     """
-    fields = F.transform(F.split(strip_whitespace(F.col(line_col)), re.escape(sep), -1), strip_whitespace)
-    staged = lines.select("*", fields.alias("_f"))
+    staged = lines.select("*", F.split(strip_whitespace(F.col(line_col)), re.escape(sep), -1).alias("_f"))
     f = F.col("_f")
-    typed = staged.select(
-        "*",
-        _integer(F.get(f, 0)).alias("_user_id"),
-        _integer(F.get(f, 1)).alias("_movie_id"),
-        _number(F.get(f, 2)).alias("_rating"),
-        _integer(F.get(f, 3)).alias("_timestamp_val"),
-    )
+    typed = []
+    for index, (_, type_name) in enumerate(fields):
+        raw = F.get(f, index)
+        if type_name == "string":
+            value = raw
+        elif type_name in ("double", "float"):
+            value = _number(strip_whitespace(raw)).cast(type_name)
+        else:
+            value = _integer(strip_whitespace(raw), type_name)
+        typed.append(value.alias(f"_v{index}"))
+    parsed = staged.select("*", *typed)
+    required = [F.col(f"_v{i}").isNull() for i in range(min(min_fields, len(fields)))]
+    unparsable = required[0] if required else F.lit(False)
+    for condition in required[1:]:
+        unparsable = unparsable | condition
     blank = (F.size(f) == 1) & (F.get(f, 0) == "")
     status = (
         F.when(blank, F.lit(None))
         .when(F.size(f) < min_fields, F.lit(TOO_FEW_FIELDS))
-        .when(F.col("_user_id").isNull() | F.col("_movie_id").isNull() | F.col("_rating").isNull(), F.lit(BAD_VALUE))
+        .when(unparsable, F.lit(BAD_VALUE))
         .otherwise(F.lit("ok"))
     )
-    return typed.select("*", status.alias("_status"))
+    return parsed.select("*", status.alias("_status"))
 
 
 def _keep(df: DataFrame, condition: Column, *columns: Column) -> DataFrame:
@@ -95,18 +109,29 @@ def row_type(df: DataFrame, columns) -> T.StructType:
     return df.select(F.struct(*columns).alias("r")).schema["r"].dataType
 
 
+def read_split(
+    lines: DataFrame,
+    fields: list[tuple[str, str]],
+    min_fields: int,
+    sep: str = "::",
+    line_col: str = "line",
+) -> DataFrame:
+    """Tolerant split reader for any field layout.
+
+    Each line is stripped and split at ``sep``; blank lines and lines with
+    fewer than ``min_fields`` fields are dropped, fields beyond ``fields``
+    are ignored, and a line is kept only if its first ``min_fields`` fields
+    parse as their types (later fields are NULL when absent or unparsable).
+    ``fields`` lists (name, type) with types string, int, bigint or double.
+    """
+    parsed = _classified(lines, fields, min_fields, sep, line_col)
+    return _keep(parsed, F.col("_status") == "ok", *[F.col(f"_v{i}").alias(name) for i, (name, _) in enumerate(fields)])
+
+
 def read_delimited(lines: DataFrame, min_fields: int = 3, sep: str = "::", line_col: str = "line") -> DataFrame:
     """Rating rows (user_id BIGINT, movie_id BIGINT, rating DOUBLE,
     timestamp_val BIGINT) from the lines the tolerant reader keeps."""
-    parsed = _classified(lines, min_fields, sep, line_col)
-    return _keep(
-        parsed,
-        F.col("_status") == "ok",
-        F.col("_user_id").alias("user_id"),
-        F.col("_movie_id").alias("movie_id"),
-        F.col("_rating").alias("rating"),
-        F.col("_timestamp_val").alias("timestamp_val"),
-    )
+    return read_split(lines, RATING_FIELDS, min_fields, sep, line_col)
 
 
 def read_delimited_file(
@@ -124,10 +149,11 @@ def rejected_lines(
     sep: str = "::",
     line_col: str = "line",
     id_col: str = "line_no",
+    fields: list[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Non-blank lines the tolerant reader drops: ``line_no, line, reason``
     with reason ``too_few_fields`` or ``bad_value``.  Values are unstripped."""
-    parsed = _classified(lines, min_fields, sep, line_col)
+    parsed = _classified(lines, fields or RATING_FIELDS, min_fields, sep, line_col)
     return _keep(
         parsed,
         F.col("_status").isin(TOO_FEW_FIELDS, BAD_VALUE),

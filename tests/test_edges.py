@@ -94,3 +94,11 @@ def test_genre_splitting(spark):
     movies = spark.createDataFrame([(1, "t", "A|| B"), (2, "t", ""), (3, "t", None), (4, "t", "A|A")], "movie_id bigint, title string, genres string")
     got = sorted((r.movie_id, r.genre) for r in analyses.movie_genres(movies).collect())
     assert got == [(1, ""), (1, " B"), (1, "A"), (2, ""), (4, "A"), (4, "A")]
+
+
+def test_split_reader_for_other_layouts(spark):
+    lines = lines_frame(spark, ["10::Alpha (1990)::Action|Drama", "x::B::C", "20:: Spaced ::", "30::Short", "  "])
+    movies = delimited.read_split(lines, [("movie_id", "bigint"), ("title", "string"), ("genres", "string")], 3)
+    assert [tuple(r) for r in movies.collect()] == [(10, "Alpha (1990)", "Action|Drama"), (20, " Spaced ", "")]
+    reasons = {r.line_no: r.reason for r in delimited.rejected_lines(lines, fields=[("movie_id", "bigint"), ("title", "string"), ("genres", "string")]).collect()}
+    assert reasons == {2: "bad_value", 4: "too_few_fields"}
