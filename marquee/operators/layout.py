@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import utc_year
+from marquee.session import warehouse_path
 from marquee.sources.catalog import table_counts
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "timestamp_val"]
@@ -78,7 +79,9 @@ def write_layout(
         writer = writer.bucketBy(num_buckets, buckets[0], *buckets[1:])
         if sorts:
             writer = writer.sortBy(sorts[0], *sorts[1:])
-    writer.saveAsTable(table)
+    # A folder of its own for every write: a session whose catalogue does not
+    # know the table of an earlier session can still store it again.
+    writer.option("path", warehouse_path(spark, table.replace("`", ""))).saveAsTable(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

@@ -6,7 +6,6 @@ make local runs and cluster runs convenient.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,18 +26,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
 
 
+def warehouse_path(spark: SparkSession, name: str) -> str:
+    """A new, not yet existing path below the session's warehouse folder."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and job outputs.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
     session names one.  Only when neither is set, as in a local session, a new
-    private folder is created and registered as the checkpoint folder.
+    folder below the warehouse folder, which the cluster shares as well, is
+    registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="marquee-")
-    spark.sparkContext.setCheckpointDir(local)
+    spark.sparkContext.setCheckpointDir(warehouse_path(spark, "checkpoints"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
