@@ -35,11 +35,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple
     return [text for _, text in texts], [of[doc_id] for doc_id, _ in texts]
 
 
-def padded_bytes(texts: pa.Array, padding: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts, each followed by ``padding`` zero bytes, and
-    where each text starts and ends.  Null texts are empty."""
+def padded_bytes(texts: pa.Array, padding: int, fill: str = "\0") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, each followed by ``padding`` times ``fill``
+    (an ASCII character), and where each text starts and ends.  Null texts are
+    empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    padded = pc.binary_join_element_wise(texts, pa.scalar("\0" * padding, pa.large_string()), pa.scalar("", pa.large_string()))
+    padded = pc.binary_join_element_wise(texts, pa.scalar(fill * padding, pa.large_string()), pa.scalar("", pa.large_string()))
     _, offsets, data = padded.buffers()
     edges = np.frombuffer(offsets, np.int64)[padded.offset : padded.offset + len(padded) + 1]
     data = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]] if data else np.zeros(0, np.uint8)
