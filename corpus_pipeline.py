@@ -1,8 +1,8 @@
 """From raw documents to training shards.
 
 Each stage takes the documents that the one before it kept and returns documents
-with the same columns; the last adds the shard.  ``run`` stores the
-result of every stage in the cluster's shared folder.
+with the same columns; the last adds the shard.  ``run`` stores
+the result of every stage in the cluster's shared folder.
 """
 
 from __future__ import annotations

@@ -3,10 +3,10 @@ have in common.
 
 1. The n-grams of every text are hashed.  Texts with equal sets are one from
    then on.
-2. Two sets can only be similar enough if they share one of their rarest
-   n-grams (prefix filter).  Sets that share one are gathered into clusters, so
-   every similar pair lies within a cluster.  Rarity comes from a count sketch
-   of all n-grams; it decides the work, never the result.
+2. All n-grams are dealt into more parts than two similar sets can differ in
+   n-grams, so such sets agree in at least one part.  Sets that agree in one are
+   gathered into clusters, and every similar pair lies within a cluster.  As a
+   part holds several n-grams, a passage that two texts share rarely joins them.
 3. Clusters are joined exactly, each in one task or, if large, cut into blocks
    that meet in pairs.  There, index lists are skipped up to the sets of
    comparable size, and the overlaps of a set that resembles an earlier one are
@@ -21,17 +21,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.storage import stored
 from marquee.llm.textmodels import padded_bytes, small_runs
 
-SKETCH_BITS = 18
 CELL_NGRAMS = 2_000_000
 KEPT_OVERLAPS = 16_000_000
 
+# Sets are filed by size: each class ends this much above the one before.
+CLASS_WIDTH = 1.5
+
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 LOWER = np.arange(1, 257, dtype=np.uint64)
@@ -86,50 +88,66 @@ def word_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return codes, bounds
 
 
-def count_sketch(docs: DataFrame, n: int) -> np.ndarray:
-    """How many documents hold an n-gram, summed over n-grams whose hashes share
-    their leading bits: counts of a fixed number, over all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
-        for batch in batches:
-            for part in small_runs(batch, "text"):
-                codes, _ = word_ngrams(part.column("text"), n)
-                counts += np.bincount((codes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
+def size_classes(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest size of each class, and in how many n-grams two similar sets
+    of that size can differ.  Similar sets lie in one class or in neighbours."""
+    width, ends = max(CLASS_WIDTH, 101 / percent), [1]
+    while ends[-1] < 2 * width * largest:
+        ends.append(max(ends[-1] + 1, math.floor(ends[-1] * width)))
+    return np.array(ends), 2 * np.array(ends) * (100 - percent) // (100 + percent)
 
-    rows = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    sketch = np.zeros(1 << SKETCH_BITS, np.int64)
-    sketch[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
-    return sketch
 
+def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each set, of which similar sets share one at least, and where each
+    set's begin.
 
-def signatures(docs: DataFrame, sketch: np.ndarray, n: int, percent: int) -> DataFrame:
+    Every part that holds n-grams gives a key.  Where so few do that two similar
+    sets may agree in empty parts alone, one more key stands for that.  A set
+    with similar ones in the next size class is filed there as well.
+    """
+    sizes = np.diff(bounds)
+    ends, differ = size_classes(int(sizes.max(initial=1)), percent)
+    own = np.searchsorted(ends, sizes)
+    filled = np.flatnonzero(sizes)
+    border = filled[sizes[filled] * 100 // percent > ends[own[filled]]]
+    sets = np.concatenate([filled, border])
+    classes = np.concatenate([own[filled], own[border] + 1])
+    order = np.argsort(sets, kind="stable")
+    sets, classes = sets[order], classes[order]
+    length, parts = sizes[sets], (differ + differ // 16 + 2)[classes]
+    filing = np.repeat(np.arange(len(sets)), length)
+    first = np.cumsum(length) - length
+    values = codes[np.arange(len(filing)) - first[filing] + bounds[sets][filing]]
+    # Codes ascend within a set, and so do the parts that their leading bits give.
+    part = ((values >> np.uint64(32)) * parts[filing].astype(np.uint64)) >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (filing[1:] != filing[:-1])) if len(part) else [])
+    owner = filing[starts]
+    keys = _mixed(np.add.reduceat(_mixed(values), starts) + classes[owner].astype(np.uint64)) if len(starts) else values
+    few = np.flatnonzero(np.bincount(owner, minlength=len(sets)) <= differ[classes])
+    keys = np.append(keys, _mixed(classes[few].astype(np.uint64) + BASE))
+    owner = sets[np.append(owner, few)]
+    order = np.argsort(owner, kind="stable")
+    return keys[order], np.append(0, np.cumsum(np.bincount(owner, minlength=len(sizes))))
+
+
+def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per row: ``doc_id``, the size of its set, two sums that tell different sets
-    apart, and the rarest n-grams, of which similar sets share one at least."""
+    apart, and the keys of its parts."""
     rows = docs.select("doc_id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
         for batch in batches:
             for part in small_runs(batch, "text"):
                 codes, bounds = word_ngrams(part.column("text"), n)
-                sizes = np.diff(bounds)
-                owner = np.repeat(np.arange(len(sizes)), sizes)
                 running = [np.concatenate([[np.uint64(0)], np.cumsum(c)]) for c in (codes, _mixed(codes ^ BASE))]
                 one, two = (pa.array((r[bounds[1:]] - r[bounds[:-1]]).view(np.int64)) for r in running)
-                order = np.lexsort((codes, counts[(codes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], owner))
-                place = np.arange(len(codes)) - bounds[owner]
-                wanted = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
-                rare = codes[order][place < wanted[owner]].view(np.int64)
-                ends = np.append(0, np.cumsum(wanted)).astype(np.int32)
-                columns = [part.column("doc_id"), pa.array(sizes), one, two, pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "one", "two", "rare"])
+                keys, ends = part_keys(codes, bounds, percent)
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys.view(np.int64)))
+                columns = [part.column("doc_id"), pa.array(np.diff(bounds)), one, two, lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "one", "two", "keys"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, size long, one long, two long, rare array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, size long, one long, two long, keys array<long>")
 
 
 def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -187,41 +205,46 @@ def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return found
 
 
-def _clusters(distinct: DataFrame, percent: int) -> DataFrame:
-    """Sets of comparable size that share rare n-grams, directly or over others:
-    ``node, root``.
+def _band(percent: int) -> Column:
+    """Sizes in bands so wide that similar sets lie in the same or in neighbouring
+    ones.  Filed under its own band and the next, a set meets all similar ones."""
+    if percent == 100:
+        return F.col("size").cast("int")
+    return F.floor(F.log("size") / (math.log(100 / percent) * 1.000001)).cast("int")
 
-    Sizes are cut into bands so wide that similar sets lie in the same band or
-    in neighbouring ones; each set is filed under its band and the next.
-    """
-    band = F.floor(F.log("size") / (math.log(100 / percent) * 1.000001)).cast("int") if percent < 100 else F.col("size")
-    postings = distinct.select(F.explode("rare").alias("ngram"), "doc_id", band.alias("band"))
-    lists = postings.groupBy(F.col("ngram").alias("shared")).agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
-    met = postings.join(lists.where("b != last"), F.col("ngram") == F.col("shared"))
-    filed = stored(met.select("ngram", "doc_id", F.explode(F.array("band", F.col("band") + 1)).alias("band")), "postings")
-    firsts = filed.groupBy(F.col("ngram").alias("f_ngram"), F.col("band").alias("f_band")).agg(F.min("doc_id").alias("b"))
-    pairs = filed.join(firsts, (F.col("ngram") == F.col("f_ngram")) & (F.col("band") == F.col("f_band")))
-    return connected_components(pairs.select(F.col("doc_id").alias("a"), "b"))
-
-
-def _links(docs: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFrame:
-    """Groups of similar sets: ``node, root``, the root being the smallest."""
-    members = stored(
-        _clusters(distinct, percent).join(distinct.selectExpr("doc_id AS node", "size"), "node"), "clusters"
-    )
-    roots = members.select("root").distinct().join(distinct.selectExpr("doc_id AS root", "size"), "root")
-    members = stored(members.unionByName(roots.select(F.col("root").alias("node"), "root", "size")), "clusters")
-    weights = stored(members.groupBy("root").agg(F.ceil(F.sum("size") / CELL_NGRAMS).alias("blocks")), "cluster-sizes")
-    total, most = members.agg(F.sum("size")).first()[0] or 0, weights.agg(F.max("blocks")).first()[0] or 0
+
+def _clusters(signed: DataFrame) -> DataFrame:
+    """Documents that agree in a part, directly or over others: ``node, root``."""
+    postings = signed.select(F.explode("keys").alias("key"), "doc_id")
+    lists = postings.groupBy(F.col("key").alias("shared")).agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
+    met = postings.join(lists.where("b != last"), F.col("key") == F.col("shared"))
+    return connected_components(met.select(F.col("doc_id").alias("a"), "b"))
+
+
+def _links(docs: DataFrame, clusters: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFrame:
+    """Groups of similar sets: ``node, root``, the root being the smallest.
+    ``distinct`` has one document (``node, size``) for each different set."""
+    roots = clusters.select(F.col("root").alias("node"), "root").distinct()
+    members = stored(clusters.unionByName(roots).join(distinct, "node"), "clusters")
+    total = members.agg(F.sum("size")).first()[0] or 0
     cells = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * total // CELL_NGRAMS)
-    # In a large cluster, a block meets each other block; a small one is whole.
+
+    def with_blocks(rows: DataFrame, *keys: str) -> DataFrame:
+        sizes = rows.groupBy(*keys).agg(F.ceil(F.sum("size") / CELL_NGRAMS).alias("blocks"))
+        return rows.join(sizes, list(keys))
+
+    # A large cluster is cut by size; where that is not enough, each block of it
+    # meets each other block.
+    bands = F.when(F.col("blocks") > 1, F.array(_band(percent), _band(percent) + 1)).otherwise(F.array(F.lit(-1)))
+    filed = stored(with_blocks(members, "root").select("node", "root", "size", F.explode(bands).alias("band")), "cluster-bands")
+    several = not filed.where("band >= 0").isEmpty()
     block = F.pmod(F.xxhash64("node"), "blocks")
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != block) | (F.col("blocks") == 1))
+    part = F.xxhash64("root", "band", F.least("block", "other"), F.greatest("block", "other"))
     placed = (
-        members.join(weights, "root")
-        .select("node", "root", "blocks", block.alias("block"), F.explode(others).alias("other"))
-        .select("node", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("part"), "blocks")
-        .select("node", "part", F.when(F.col("blocks") == 1, F.pmod("part", F.lit(cells))).otherwise(F.col("part")).alias("cell"))
+        with_blocks(filed, "root", "band")
+        .select("node", "root", "band", "blocks", block.alias("block"), F.explode(others).alias("other"))
+        .select("node", part.alias("part"), F.when(F.col("blocks") == 1, F.pmod(part, F.lit(cells))).otherwise(part).alias("cell"))
     )
     texts = docs.select(F.col("doc_id").alias("t_doc_id"), "text").join(placed, F.col("t_doc_id") == F.col("node"))
 
@@ -239,7 +262,7 @@ def _links(docs: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFr
 
     kind = members.schema["node"].dataType.simpleString()
     links = texts.select("cell", "node", "part", "text").groupBy("cell").applyInArrow(join, f"a {kind}, b {kind}").where("a != b")
-    return connected_components(links) if most > 1 else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return connected_components(links) if several else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -252,16 +275,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     Other columns are ignored; no rows give no rows.
     """
     docs = docs.select("doc_id", "text")
-    signed = stored(signatures(docs, count_sketch(docs, n), n, percent), "signatures")
+    signed = stored(signatures(docs, n, percent), "signatures")
     named = signed.where("size > 0 AND doc_id IS NOT NULL")
     equal = named.groupBy(F.col("size").alias("e_size"), F.col("one").alias("e_one"), F.col("two").alias("e_two")).agg(
         F.min("doc_id").alias("first")
     )
     same = (F.col("size") == F.col("e_size")) & (F.col("one") == F.col("e_one")) & (F.col("two") == F.col("e_two"))
-    distinct = stored(
-        named.join(equal, same).where("doc_id = first").select("doc_id", "size", "rare"), "distinct-sets"
-    )
-    links = _links(docs, distinct, n, percent)
+    distinct = equal.select(F.col("first").alias("node"), F.col("e_size").alias("size"))
+    links = _links(docs, _clusters(named), distinct, n, percent)
     return (
         signed.select("doc_id", "size", "one", "two")
         .join(equal, same & F.col("doc_id").isNotNull(), "left")
