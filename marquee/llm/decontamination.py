@@ -71,8 +71,10 @@ def rare_terms(phrases: DataFrame, postings: DataFrame, most: int) -> DataFrame:
 def find_phrases(postings: DataFrame, phrases: DataFrame, intersect: int = 2) -> DataFrame:
     """Where phrases can start: ``doc_id, start, phrase``, from the intersection
     of the shifted position lists of their ``intersect`` rarest words."""
-    hits = postings.join(rare_terms(phrases, postings, intersect), "term").select(
-        "doc_id", (F.col("pos") - F.col("offset")).alias("start"), "phrase", "offset", "wanted"
+    hits = (
+        postings.join(rare_terms(phrases, postings, intersect), "term")
+        .select("doc_id", (F.col("pos") - F.col("offset")).alias("start"), "phrase", "offset", "wanted")
+        .where("start >= 0")
     )
     met = hits.groupBy("doc_id", "start", "phrase", "wanted").agg(F.count_distinct("offset").alias("met"))
     return met.where(F.col("met") == F.col("wanted")).select("doc_id", "start", "phrase")
