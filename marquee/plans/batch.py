@@ -17,7 +17,7 @@ def movie_stats_batch(
     min_fields: int = 3,
 ) -> DataFrame:
     """Read rating lines tolerantly, write the rejected lines (with reasons)
-    to ``rejected_dir`` and the per-movie mean and count as a headerless
+    as Parquet to ``rejected_dir`` and the per-movie mean and count as a headerless
     tab-separated folder ``output_dir``; return that folder read back.
 
     Both folders must not exist yet: a write never replaces an earlier
@@ -25,6 +25,7 @@ def movie_stats_batch(
     cleared.
     """
     rows = read_delimited(rating_lines, min_fields=min_fields)
-    write_result_tsv(rejected_lines(rating_lines, min_fields=min_fields), rejected_dir)
+    # Raw lines can hold tabs, so they are not written as tab-separated text.
+    rejected_lines(rating_lines, min_fields=min_fields).write.parquet(rejected_dir)
     write_result_tsv(movie_rating_stats(rows), output_dir)
     return read_result_tsv(spark, output_dir)

@@ -10,6 +10,7 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import aggregates, analyses, collaborative_all, layout, recommend, reports, sampling
@@ -320,8 +321,9 @@ def write_result_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     result_tsv.write_result_tsv(stats, path)
     try:
         result_tsv.write_result_tsv(stats, path)
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
     else:
         raise RuntimeError(f"a second write into {path} did not fail")
     return result_tsv.read_result_tsv(spark, path)

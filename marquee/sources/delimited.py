@@ -24,6 +24,7 @@ from marquee.operators._sql import delimited_rows, int_value, num_value, strip
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+MUST_PARSE = 3
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_VALUE = "bad_value"
 
@@ -82,7 +83,9 @@ def _classified(
             value = _integer(strip_whitespace(raw), type_name)
         typed.append(value.alias(f"_v{index}"))
     parsed = staged.select("*", *typed)
-    required = [F.col(f"_v{i}").isNull() for i in range(min(min_fields, len(fields)))]
+    # The leading fields identify and rate; how many fields a line must have does
+    # not change which of them have to parse.
+    required = [F.col(f"_v{i}").isNull() for i in range(min(MUST_PARSE, len(fields)))]
     unparsable = required[0] if required else F.lit(False)
     for condition in required[1:]:
         unparsable = unparsable | condition
