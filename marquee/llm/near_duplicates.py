@@ -213,12 +213,48 @@ def _band(percent: int) -> Column:
     return F.floor(F.log("size") / (math.log(100 / percent) * 1.000001)).cast("int")
 
 
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From postings (``key, doc_id``) in order of key: each document with the
+    first one of the same key (``a, b``), and with their keys the documents that
+    begin the first and the last run, which may go on in another partition."""
+
+    def pairs(rows: pa.Table, of: np.ndarray, first: np.ndarray, key: pa.Array) -> pa.RecordBatch:
+        ids = rows.column("doc_id").combine_chunks()
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(of)), ids.take(pa.array(first)), key], ["a", "b", "key"])
+
+    begun = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch] if begun is None else [*begun.to_batches(), batch])
+        key = rows.column("key").to_numpy()
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        first = np.repeat(starts, np.diff(np.append(starts, len(key))))
+        later = np.flatnonzero(first != np.arange(len(key)))
+        yield pairs(rows, later, first[later], pa.nulls(len(later), pa.int64()))
+        if begun is None:
+            yield pairs(rows, starts[:1], starts[:1], pa.array(key[:1]))
+        begun = rows.slice(starts[-1], 1)
+    if begun is not None:
+        only = np.zeros(1, np.int64)
+        yield pairs(begun, only, only, begun.column("key").combine_chunks())
+
+
 def _clusters(signed: DataFrame) -> DataFrame:
-    """Documents that agree in a part, directly or over others: ``node, root``."""
+    """Documents that agree in a part, directly or over others: ``node, root``.
+
+    The postings are shuffled once, into ranges of key and document, so that a
+    key of many documents spreads over several tasks.  Runs of one key that
+    partitions cut are joined by their first documents, two a partition at most.
+    """
     postings = signed.select(F.explode("keys").alias("key"), "doc_id")
-    lists = postings.groupBy(F.col("key").alias("shared")).agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
-    met = postings.join(lists.where("b != last"), F.col("key") == F.col("shared"))
-    return connected_components(met.select(F.col("doc_id").alias("a"), "b"))
+    kind = signed.schema["doc_id"].dataType.simpleString()
+    ranges = postings.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    met = stored(ranges.mapInArrow(_meet, f"a {kind}, b {kind}, key long"), "meetings")
+    cut = met.where("key IS NOT NULL").select("a", "key")
+    heads = cut.groupBy(F.col("key").alias("cut_key")).agg(F.min("a").alias("b"))
+    joined = cut.join(heads, F.col("key") == F.col("cut_key")).select("a", "b")
+    return connected_components(met.where("key IS NULL").select("a", "b").unionByName(joined))
 
 
 def _links(docs: DataFrame, clusters: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFrame:
