@@ -47,10 +47,11 @@ def write_layout(
     Bucketed writes are first shuffled so that every task holds whole buckets:
     with ``one_file_per_bucket`` each (partition, bucket) pair lands in exactly
     one task, giving one file per non-empty pair while the write still runs
-    in parallel over all pairs.  Otherwise ``files_per_bucket`` tasks share
-    each bucket (hash partitioning into ``num_buckets * files_per_bucket``
-    keeps every bucket's rows apart), so large tables are not written by only
-    ``num_buckets`` tasks.  ``options`` go to the writer, e.g.
+    in parallel over all pairs.  Otherwise each bucket is dealt into
+    ``files_per_bucket`` slices by a hash of the whole row, so neither a large
+    table nor the many rows of one key are written by a few tasks.  Tables with
+    partitions alone are rebalanced by them: small partitions get one file,
+    large ones several.  ``options`` go to the writer, e.g.
     ``format="csv", options={"sep": "\x01"}`` for a delimited text layout.
     """
     partitions, buckets, sorts = _as_list(partition_by), _as_list(bucket_by), _as_list(sort_by)
@@ -59,15 +60,18 @@ def write_layout(
     if buckets:
         if not num_buckets:
             raise ValueError("num_buckets is required with bucket_by")
+        bucket_id = F.pmod(F.hash(*[F.col(c) for c in buckets]), F.lit(num_buckets))
         if one_file_per_bucket and partitions:
-            bucket_id = F.pmod(F.hash(*[F.col(c) for c in buckets]), F.lit(num_buckets))
             tasks = max(num_buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
             out = out.repartition(tasks, *[F.col(c) for c in partitions], bucket_id)
         elif one_file_per_bucket:
             out = out.repartition(num_buckets, *buckets)
         else:
             spread = files_per_bucket or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // num_buckets)
-            out = out.repartition(num_buckets * spread, *buckets)
+            piece = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+            out = out.repartition(num_buckets * spread, *[F.col(c) for c in partitions], bucket_id, piece)
+    elif partitions:
+        out = out.hint("rebalance", *[F.col(c) for c in partitions])
     writer = out.write.mode("overwrite").format(format)
     if compression:
         writer = writer.option("compression", compression)
@@ -98,8 +102,11 @@ def partition_by_rating(ratings: DataFrame, table: str = "ratings_partitioned")
 
 
 def partition_by_gender(users: DataFrame, table: str = "users_partitioned") -> DataFrame:
-    """One partition per stored gender value ('f' and 'F' differ, NULL apart)."""
-    stored = write_layout(users.select(*USER_COLUMNS), table, partition_by="gender")
+    """One partition per stored gender value ('f' and 'F' differ, NULL apart).
+    An empty gender fails the write: as a partition it would be read as NULL."""
+    empty = F.raise_error(F.lit("an empty gender cannot be the value of a partition")).cast("string")
+    named = users.select(*USER_COLUMNS).withColumn("gender", F.when(F.col("gender") == "", empty).otherwise(F.col("gender")))
+    stored = write_layout(named, table, partition_by="gender")
     return stored.select("user_id", "age", "occupation", "zipcode", "gender")
 
 
@@ -144,6 +151,7 @@ def write_sorted_orc(ratings: DataFrame, table: str = "ratings_orc", n: int = 8)
         bucket_by="user_id",
         num_buckets=n,
         sort_by="user_id",
+        one_file_per_bucket=False,
         format="orc",
         compression="snappy",
     )

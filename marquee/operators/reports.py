@@ -18,18 +18,17 @@ from marquee.operators.aggregates import MOVIE_RATING_STATS_SQL, _share
 
 def _with_titles(stats: DataFrame, movies: DataFrame) -> DataFrame:
     """Per-movie statistics with titles; a movie missing from the catalogue,
-    or with a NULL title, shows its id as text.  The statistics are already
-    hash-partitioned by movie_id, so the join shuffles only the catalogue,
-    and the rating rows are read once."""
+    or with a NULL title, shows its id as text."""
     joined = stats.join(movies.select("movie_id", "title"), "movie_id", "left")
     return joined.withColumn("title", F.coalesce(F.col("title"), F.col("movie_id").cast("string")))
 
 
 def report_top_popular(movie_stats: DataFrame, movies: DataFrame, k: int = 15) -> DataFrame:
-    """The ``k`` movies with the most rows, ties by id, with title, count and mean."""
-    titled = _with_titles(movie_stats, movies)
-    top = titled.orderBy(F.col("num_ratings").desc(), F.col("movie_id").asc()).limit(k)
-    return top.select("movie_id", "title", "num_ratings", "avg_rating")
+    """The ``k`` movies with the most rows, ties by id, with title, count and
+    mean.  Only these are looked up in the catalogue."""
+    order = [F.col("num_ratings").desc(), F.col("movie_id").asc()]
+    top = _with_titles(movie_stats.orderBy(*order).limit(k), movies)
+    return top.orderBy(*order).select("movie_id", "title", "num_ratings", "avg_rating")
 
 
 REPORT_TOP_POPULAR_SQL = f"""
@@ -42,12 +41,11 @@ FROM top LEFT JOIN movies m ON top.movie_id = m.movie_id
 
 def report_top_rated(movie_stats: DataFrame, movies: DataFrame, k: int = 15, min_votes: int = 200) -> DataFrame:
     """The ``k`` best two-decimal means among movies with at least
-    ``min_votes`` rows, then rows descending, then id, with titles."""
-    kept = _with_titles(movie_stats.where(F.col("num_ratings") >= min_votes), movies)
-    top = kept.orderBy(
-        F.col("avg_rating").desc_nulls_last(), F.col("num_ratings").desc(), F.col("movie_id").asc()
-    ).limit(k)
-    return top.select("movie_id", "title", "avg_rating", "num_ratings")
+    ``min_votes`` rows, then rows descending, then id, with titles.  Only these
+    are looked up in the catalogue."""
+    order = [F.col("avg_rating").desc_nulls_last(), F.col("num_ratings").desc(), F.col("movie_id").asc()]
+    best = movie_stats.where(F.col("num_ratings") >= min_votes).orderBy(*order).limit(k)
+    return _with_titles(best, movies).orderBy(*order).select("movie_id", "title", "avg_rating", "num_ratings")
 
 
 REPORT_TOP_RATED_SQL = f"""

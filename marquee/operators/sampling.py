@@ -114,10 +114,17 @@ FROM ratings r JOIN users u ON r.user_id = u.user_id GROUP BY u.gender, u.age OR
 """
 
 
-def sampled_top_items(ratings_optimized: DataFrame, rating: int = 5, x: int = 1, y: int = 8, k: int = 10) -> DataFrame:
+def sampled_top_items(
+    ratings_optimized: DataFrame, rating: int = 5, x: int = 1, y: int = 8, k: int = 10, stored_buckets: int | None = None
+) -> DataFrame:
     """Most ``rating``-starred movies among the users of bucket ``x`` of ``y``;
-    ties by movie id.  Only the ``rating`` partition is read."""
+    ties by movie id.  Only the ``rating`` partition is read, and of it only the
+    files of the bucket if the table is stored in ``stored_buckets`` = ``y``
+    buckets of users."""
     sample = ratings_optimized.where((F.col("rating") == rating) & F.col("movie_id").isNotNull())
+    if stored_buckets == y:
+        # Spark ends the names of bucket files with the number of the bucket, from 0.
+        sample = sample.where(F.col("_metadata.file_name").rlike(f"_{x - 1:05d}(\\.|$)"))
     sample = sample.where(user_bucket("user_id", y) == x)
     counts = sample.groupBy("movie_id").agg(F.count(F.lit(1)).alias("num_5star_ratings"))
     return counts.orderBy(F.col("num_5star_ratings").desc(), F.col("movie_id").asc()).limit(k)

@@ -287,7 +287,7 @@ def rating_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.sampled_top_items(layout.partition_and_bucket(_t(spark, data_dir, "ratings")))
+    return sampling.sampled_top_items(layout.partition_and_bucket(_t(spark, data_dir, "ratings"), n=8), y=8, stored_buckets=8)
 
 
 # ---- readers, writers and the catalogue ----------------------------------

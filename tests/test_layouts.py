@@ -108,3 +108,44 @@ def test_reconcile_detects_a_lost_row(spark, ratings):
     layout.bucket_ratings(ratings.limit(10), table="short_copy")
     with pytest.raises(ValueError):
         layout.reconcile_layouts(spark, ratings, "ratings", ["short_copy"])
+
+
+def test_a_sample_reads_only_the_files_of_its_bucket(spark, ratings):
+    stored = layout.partition_and_bucket(ratings, table="sampled_case", n=8)
+    for x in (1, 8):
+        every = sampling.sampled_top_items(stored, x=x, y=8)
+        one = sampling.sampled_top_items(stored, x=x, y=8, stored_buckets=8)
+        assert one.collect() == every.collect() != []
+        scan = one._jdf.queryExecution().executedPlan()
+        scan = scan.executedPlan() if "AdaptiveSparkPlan" in scan.nodeName() else scan
+        while scan.children().nonEmpty():
+            scan = scan.children().head()
+        while "Stage" in scan.nodeName():
+            scan = scan.plan()
+            while scan.children().nonEmpty():
+                scan = scan.children().head()
+        assert scan.metrics().apply("numFiles").value() == 1
+
+
+def test_many_rows_without_a_user_spread_over_files(spark):
+    rows = spark.range(4000).select(
+        F.when(F.col("id") % 4 == 0, F.col("id") % 50).cast("int").alias("user_id"),
+        F.col("id").cast("int").alias("movie_id"),
+        F.lit(3).alias("rating"),
+        F.lit(1_000_000_000).cast("long").alias("timestamp_val"),
+    )
+    for name, stored in (
+        ("spread_case", layout.write_layout(rows, "spread_case", None, "user_id", 2, one_file_per_bucket=False)),
+        ("spread_orc_case", layout.write_layout(rows, "spread_orc_case", "rating", "user_id", 2, "user_id", "orc", one_file_per_bucket=False)),
+    ):
+        assert stored.count() == 4000, name
+        files = stored.select("user_id", F.col("_metadata.file_name").alias("f"))
+        assert files.where("user_id IS NULL").select("f").distinct().count() > 1, name
+        bucket = F.regexp_extract("f", r"_(\d{5})", 1)
+        assert files.groupBy("user_id").agg(F.count_distinct(bucket).alias("n")).where("n > 1").count() == 0, name
+
+
+def test_an_empty_gender_is_refused(spark):
+    users = spark.createDataFrame([(1, "", 25, 3, "10001")], "user_id int, gender string, age int, occupation int, zipcode string")
+    with pytest.raises(Exception, match="empty gender"):
+        layout.partition_by_gender(users, table="empty_gender_case")
