@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,13 +14,24 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
-# Elements whose content is no text of the page.
+# Elements whose content is no text of the page.  In raw ones, nothing but their
+# closing tag is markup.  Of the others, those in SINGLE do not nest.
+RAW = frozenset("iframe noscript script style textarea title".split())
 UNSEEN = frozenset(
-    "button canvas datalist iframe math noscript object option script select style svg template textarea title".split()
+    "annotation annotation-xml button canvas datalist foreignobject object option select svg template".split()
 )
+SINGLE = frozenset("button canvas datalist option select".split())
+BLOCKS = frozenset(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3"
+    " h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+)
+# No drawing holds these: one that is still open ends before them.
+NOT_DRAWN = BLOCKS | frozenset("b big br code em embed i img nobr ruby s small span strike strong sub sup tt u var".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter nobr output"
-    " picture progress q ruby rp rt s samp small source span strike strong sub sup time track tt u var wbr".split()
+    " picture progress q ruby rp rt s samp small source span strike strong sub sup time track tt u var wbr"
+    " maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms"
+    " mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Opening one of these ends an open element of the same set, within the bounds.
@@ -63,11 +75,27 @@ def _purpose(attributes: str) -> tuple[int, int]:
     return count(MAIN_WORDS), count(ASIDE_WORDS)
 
 
+class Hidden(NamedTuple):
+    """An open element of UNSEEN, and the state of reading where it began."""
+
+    name: str
+    depth: int
+    nodes: int
+    run: list[str]
+    pieces: int
+    linked: int
+    in_link: int
+    muted: bool
+
+
 class Tree:
     """The nodes of a page in document order, parents before children.
 
     ``texts`` holds, for text nodes, their text with references decoded and white
     space collapsed; other nodes have None.
+
+    An unseen element is left out up to its closing tag.  If that is missing, only
+    the text up to the next block is left out.
     """
 
     def __init__(self, page: str):
@@ -88,18 +116,20 @@ class Tree:
         path: list[tuple[str, int]] = [("", 0)]
         run: list[str] = []
         at = in_link = linked = 0
+        hidden: list[Hidden] = []
+        muted = False
 
         def flush() -> None:
-            nonlocal linked
+            nonlocal linked, run
             if run:
                 text = " ".join(html.unescape("".join(run)).split())
                 if text:
                     self._add(path[-1][1], "#text", "", text, min(linked, len(text)))
-                run.clear()
+                run = []
             linked = 0
 
-        def close(names: set[str], bounds: set[str]) -> None:
-            for i in range(len(path) - 1, 0, -1):
+        def close(names: set[str], bounds: set[str], least: int = 1) -> None:
+            for i in range(len(path) - 1, least - 1, -1):
                 if path[i][0] in names:
                     del path[i:]
                     return
@@ -109,7 +139,7 @@ class Tree:
         while True:
             token = TOKEN.search(page, at)
             piece = page[at : token.start()] if token else page[at:]
-            if piece:
+            if piece and not muted:
                 run.append(piece)
                 linked += len(piece) * (in_link > 0)
             if not token:
@@ -118,7 +148,24 @@ class Tree:
             if not token[2]:
                 continue
             name, ending = token[2].lower(), bool(token[1])
+            while hidden and hidden[-1].name == "svg" and name in NOT_DRAWN and not ending:
+                muted = hidden.pop().muted
             if name in UNSEEN:
+                if token[3].endswith("/"):
+                    continue
+                begun = next((i for i in range(len(hidden) - 1, -1, -1) if hidden[i].name == name), None)
+                if ending and begun is not None:
+                    _, depth, nodes, run, pieces, linked, in_link, muted = hidden[begun]
+                    for column in (self.parents, self.kinds, self.purposes, self.texts, self.links):
+                        del column[nodes:]
+                    del path[depth:], run[pieces:], hidden[begun:]
+                elif not ending:
+                    if begun is not None and name in SINGLE:
+                        muted = muted and hidden[begun].muted
+                        del hidden[begun:]
+                    hidden.append(Hidden(name, len(path), len(self.parents), run, len(run), linked, in_link, muted))
+                    muted = True
+            elif name in RAW:
                 if not ending and not token[3].endswith("/"):
                     end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
                     at = end.end() if end else len(page)
@@ -131,14 +178,19 @@ class Tree:
                 end = re.compile(r"</head\s*>|<body\b", re.I).search(page, at)
                 at = end.start() if end else at
             elif name not in ("html", "body", "head"):
+                if muted and name not in BLOCKS and not (ending and any(name == opened for opened, _ in path)):
+                    continue
                 flush()
-                in_link = 0
+                in_link, muted = 0, False
                 if ending:
                     close({name}, set())
+                    while hidden and hidden[-1].depth > len(path):
+                        hidden.pop()
                 elif name not in VOID:
-                    close({"p"}, {"td", "th", "table", "li", "blockquote", "div", "section", "article"})
+                    least = hidden[-1].depth if hidden else 1
+                    close({"p"}, {"td", "th", "table", "li", "blockquote", "div", "section", "article"}, least)
                     if name in ENDS:
-                        close(*ENDS[name])
+                        close(*ENDS[name], least)
                     path.append((name, self._add(path[-1][1], name, token[3], None, 0)))
         flush()
 

@@ -76,6 +76,22 @@ def test_extraction_of_unseen_layouts(spark):
     assert extraction.extract_main_text(_pages(spark), model).count() == 5
 
 
+def test_unclosed_elements_hide_no_text_after_the_next_block():
+    def texts(page):
+        return [t for t in Tree(page).texts if t]
+
+    for name in ("button", "svg", "object", "canvas", "select"):
+        for rest in ("", f"<{name}>no</{name}>"):
+            page = f"<article><p>One</p><{name}>no<p>Two</p><p>Three {rest}more</p></article><p>Four"
+            assert texts(page) == ["One", "Two", "Three more", "Four"]
+        assert texts(f"<div><p>One <{name}>no</p>Two</div><{name}>no</{name}>Three") == ["One", "Two", "Three"]
+    assert texts("<p>One <button><div>no</div><p>no</button>two <a>three</a><p>Four") == ["One two three", "Four"]
+    drawing = "<svg><g><text>no</text></g><foreignObject><div>no</div></foreignObject><text>no</text></svg>"
+    assert texts(f"<p>One {drawing}two") == ["One two"]
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>no</annotation></semantics></math>"
+    assert texts(f"<p>If {formula}, stop.<math><mi>y</mi><p>Next") == ["If x=2, stop.y", "Next"]
+
+
 def _texts(rng: random.Random, syllables: str, n: int) -> list[str]:
     word = lambda: "".join(rng.choices(syllables.split(), k=rng.randint(1, 4)))
     return [" ".join(word() for _ in range(rng.randint(5, 200))) for _ in range(n)]
