@@ -25,6 +25,7 @@ GZIP = b"\x1f\x8b\x08"
 # A gzip member without content: allowed anywhere between members.
 EMPTY_MEMBER = zlib.compress(b"", 6, 31)
 VERSION_LINE = re.compile(rb"WARC/\d\.\d\r?\n")
+BLANK_LINE = re.compile(rb"\r\n\r\n")
 NEXT_START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r?\n")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -128,14 +129,14 @@ def _header_lines(head: bytes) -> dict[str, str]:
 def parse_record(data: bytes | memoryview, start: int) -> tuple[dict | None, int, str | None]:
     """The record at ``start``, its end, and what is wrong with it (then there is
     no record)."""
-    head_end = bytes(data[start : start + 65536]).find(b"\r\n\r\n")
-    if not VERSION_LINE.match(data, start) or head_end < 0:
+    blank = VERSION_LINE.match(data, start) and BLANK_LINE.search(data, start)
+    if not blank:
         return None, start, "no record header"
-    head = _header_lines(bytes(data[start : start + head_end]))
+    head = _header_lines(bytes(data[start : blank.start()]))
     length = head.get("content-length", "")
     if not re.fullmatch(r"[0-9]{1,18}", length):
         return None, start, "no content length"
-    block_start = start + head_end + 4
+    block_start = blank.end()
     end = block_start + int(length)
     if bytes(data[end : end + 4]) != b"\r\n\r\n":
         return None, start, "record does not end where it says"

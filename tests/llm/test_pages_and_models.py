@@ -31,6 +31,12 @@ def test_archives_round_trip(spark, scratch_dir):
     assert records.where("record_id = '<urn:page:5>'").first().payload.decode() == "é" * 90_000
 
 
+def test_pages_with_long_urls_are_read_back(spark, scratch_dir):
+    url = "data:text/html," + "x" * 200_000
+    warc.write_archives(spark.createDataFrame([(1, url, "<p>a")], "page_id long, url string, html string"), f"{scratch_dir}/long")
+    assert [r.url for r in warc.archived_pages(warc.read_archives(spark, f"{scratch_dir}/long")).collect()] == [url]
+
+
 def _archive(n: int) -> list[bytes]:
     rng = random.Random(2)
     return [warc.format_record(i, f"http://x/{i}", rng.randbytes(300), None, "2020-01-01T00:00:00Z") for i in range(n)]
