@@ -108,17 +108,21 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, le
 def _inflate(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
     """Content of the gzip member at ``start``, its end, and what is wrong with
     it.  Of a damaged member, the content before the damage is returned."""
-    inflater, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while not inflater.eof:
-            if at >= len(data):
-                return b"".join(parts), at, "member cut off"
-            chunk = data[at : at + 65536]
+    inflater, parts, at, step = zlib.decompressobj(31), [], start, 65536
+    while not inflater.eof:
+        if at >= len(data):
+            return b"".join(parts), at, "member cut off"
+        chunk, before = data[at : at + step], inflater.copy()
+        try:
             parts.append(inflater.decompress(chunk))
             at += len(chunk)
-        return b"".join(parts), at - len(inflater.unused_data), None
-    except zlib.error as error:
-        return b"".join(parts), at, f"damaged member: {error}"
+        except zlib.error as error:
+            # An error takes the output of its chunk with it: go up to the damage
+            # in ever smaller ones.
+            if step == 1:
+                return b"".join(parts), at, f"damaged member: {error}"
+            inflater, step = before, step // 2
+    return b"".join(parts), at - len(inflater.unused_data), None
 
 
 def _header_lines(head: bytes) -> dict[str, str]:

@@ -57,6 +57,17 @@ def test_damage_is_a_gap_and_later_records_are_read():
     assert list(warc.salvage(b"")) == []
 
 
+def test_records_before_damage_in_their_member_are_read():
+    whole = gzip.compress(b"".join(_archive(40)))
+    for at, least in ((len(whole) - 6, 40), (len(whole) * 3 // 4, 28)):
+        damaged = bytearray(whole)
+        damaged[at] ^= 255
+        rows = list(warc.salvage(bytes(damaged)))
+        read = [r["record_id"] for r in rows if "record_id" in r]
+        assert len(read) >= least and read[:least] == [f"<urn:page:{i}>" for i in range(least)]
+        assert any(r.get("problem") for r in rows)
+
+
 def test_rules_and_reputation(spark):
     rows = [(i, f"http://www.bad.com/de/{i}") for i in range(40)] + [(100, "http://www.bad.com/en/1")]
     rows += [(200 + i, f"https://good{i}.com/fr/") for i in range(40)] + [(300, "https://good1.com/en?q"), (301, None), (302, "no url")]
