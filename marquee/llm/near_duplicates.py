@@ -257,9 +257,21 @@ def _clusters(signed: DataFrame) -> DataFrame:
     return connected_components(met.where("key IS NULL").select("a", "b").unionByName(joined))
 
 
-def _links(docs: DataFrame, clusters: DataFrame, distinct: DataFrame, n: int, percent: int) -> DataFrame:
+def _same_document(named: DataFrame, equal: DataFrame, same: Column) -> DataFrame | None:
+    """Links (``a, b``) from each doc_id that has different sets to the first
+    documents with these sets; None if there is no such doc_id."""
+    code = F.xxhash64("size", "one", "two")
+    sets = named.groupBy(F.col("doc_id").alias("a")).agg(F.min(code).alias("low"), F.max(code).alias("high"))
+    several = stored(sets.where("low != high").select("a"), "ids-of-several-sets")
+    if several.isEmpty():
+        return None
+    return named.join(several, F.col("doc_id") == F.col("a")).join(equal, same).select("a", F.col("first").alias("b"))
+
+
+def _links(docs: DataFrame, clusters: DataFrame, distinct: DataFrame, n: int, percent: int, more: DataFrame | None) -> DataFrame:
     """Groups of similar sets: ``node, root``, the root being the smallest.
-    ``distinct`` has one document (``node, size``) for each different set."""
+    ``distinct`` has one document (``node, size``) for each different set, and
+    ``more`` further links."""
     roots = clusters.select(F.col("root").alias("node"), "root").distinct()
     members = stored(clusters.unionByName(roots).join(distinct, "node"), "clusters")
     total = members.agg(F.sum("size")).first()[0] or 0
@@ -298,7 +310,9 @@ def _links(docs: DataFrame, clusters: DataFrame, distinct: DataFrame, n: int, pe
 
     kind = members.schema["node"].dataType.simpleString()
     links = texts.select("cell", "node", "part", "text").groupBy("cell").applyInArrow(join, f"a {kind}, b {kind}").where("a != b")
-    return connected_components(links) if several else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    if several or more is not None:
+        return connected_components(links if more is None else links.unionByName(more))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).distinct()
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -318,7 +332,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     )
     same = (F.col("size") == F.col("e_size")) & (F.col("one") == F.col("e_one")) & (F.col("two") == F.col("e_two"))
     distinct = equal.select(F.col("first").alias("node"), F.col("e_size").alias("size"))
-    links = _links(docs, _clusters(named), distinct, n, percent)
+    links = _links(docs, _clusters(named), distinct, n, percent, _same_document(named, equal, same))
     return (
         signed.select("doc_id", "size", "one", "two")
         .join(equal, same & F.col("doc_id").isNotNull(), "left")

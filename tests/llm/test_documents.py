@@ -117,6 +117,19 @@ def test_near_duplicates_of_odd_rows(spark):
     assert nd.near_duplicates(odd_documents(spark).limit(0)).count() == 0
 
 
+def test_near_duplicates_of_repeated_ids(spark, monkeypatch):
+    a, b = ([f"{letter}{i}" for i in range(60)] for letter in "ab")
+    like = lambda words: " ".join([*words[:-1], "new"])
+    rows = [(1, like(a)), (3, " ".join(a)), (3, " ".join(a)), (3, " ".join(a))]
+    # An id with two texts joins the groups of both.
+    other = [(11, like(b)), (12, "x y z"), (13, " ".join(b)), (13, "x y z"), (14, "u v")]
+    for cell in (nd.CELL_NGRAMS, 50):
+        monkeypatch.setattr(nd, "CELL_NGRAMS", cell)
+        for docs, groups in ((rows, [1] * 4), (rows + other, [1] * 4 + [11] * 4 + [14])):
+            found = nd.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+            assert sorted((r.doc_id, r.component_id) for r in found) == list(zip([i for i, _ in docs], groups, strict=True))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 200).selectExpr("id AS a", "id + 1 AS b").union(spark.sql("SELECT 900L, 901L"))
     found = {r.node: r.root for r in connected_components(edges).collect()}
