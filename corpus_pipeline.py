@@ -16,10 +16,15 @@ from marquee.llm.storage import stored
 SHARDS = 8
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``ids``; a null one never is."""
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(ids.select(F.col("doc_id").alias("id")), F.col("doc.doc_id") == F.col("id"), "left_anti").select("doc.*")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc``, with a ``key`` of its id and text: ids can be missing,
+    or stand for several texts."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("doc"))
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """Keyed rows as documents of their own, named by their keys."""
+    return rows.select(F.col("key").alias("doc_id"), "doc.text", "doc.source")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,21 +35,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("doc_id != component_id"))
+    """Of each group of near duplicates, keep one row, of the smallest id.  Rows
+    without an id come last."""
+    rows = _keyed(docs)
+    groups = near_duplicates.near_duplicates(_texts(rows)).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    named = groups.join(rows.select("key", "doc.doc_id").distinct(), "key")
+    kept = named.groupBy("component_id").agg(F.min(order).alias("first")).select("first.key")
+    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, decontamination.decontaminate(docs, items).where("n_hit > 0"))
+    rows = _keyed(docs)
+    hit = decontamination.decontaminate(_texts(rows), items).where("n_hit > 0").select(F.col("doc_id").alias("key"))
+    return rows.join(hit, "key", "left_anti").select("doc.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their weights."""
-    taken = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("doc")).join(taken.where("copies > 0"), F.col("doc.doc_id").eqNullSafe(F.col("id")))
-    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
+    rows = _keyed(docs)
+    taken = mixing.mix_sources(_texts(rows)).groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies"))
+    mixed = rows.join(taken.where("copies > 0"), "key")
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def put_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import near_duplicates as nd
 from marquee.llm.components import connected_components
 from marquee.llm.decontamination import decontaminate, find_near, index_terms
@@ -130,6 +131,18 @@ def test_near_duplicates_of_repeated_ids(spark, monkeypatch):
             assert sorted((r.doc_id, r.component_id) for r in found) == list(zip([i for i, _ in docs], groups, strict=True))
 
 
+def test_pipeline_stages_decide_by_row(spark, scratch_dir):
+    passage, a, b = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "pab")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(1, a), (1, a), (2, a + " new"), (None, a), (None, b), (None, b), (3, passage), (3, "clean text"), (None, passage + " c")]
+    docs = spark.createDataFrame([(i, t, None, None, "x") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, a), (None, b), (3, passage), (3, "clean text")} and kept.count() == 4
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch_dir).collect()
+    assert sorted(map(str, ((r.doc_id, r.text) for r in clean))) == sorted(map(str, [*rows[:6], rows[7]]))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 200).selectExpr("id AS a", "id + 1 AS b").union(spark.sql("SELECT 900L, 901L"))
     found = {r.node: r.root for r in connected_components(edges).collect()}
