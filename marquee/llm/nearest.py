@@ -69,12 +69,24 @@ def _posted(vectors: DataFrame, pivots: np.ndarray, longest: float | None, files
     return rows.select(F.explode("pivots").alias("pivot"), "vec_id", "embedding", "places")
 
 
+def _pivots(vectors: DataFrame, most: int) -> np.ndarray:
+    """At most ``most`` different vectors, chosen by a hash of their ids; copies
+    count as one."""
+    code, draw = F.xxhash64("embedding"), F.struct(F.xxhash64(F.lit("pivot"), F.col("vec_id")).alias("draw"), "vec_id")
+    drawn = vectors.groupBy(code.alias("code")).agg(F.min(draw).alias("first")).orderBy("first").limit(most).collect()
+    ids, place = [r.first.vec_id for r in drawn], {r.code: i for i, r in enumerate(drawn)}
+    # Rows can repeat an id.
+    rows = vectors.where(F.col("vec_id").isin(ids)).select(code.alias("code"), "embedding").dropDuplicates(["code"]).collect()
+    chosen = {place[r.code]: r.embedding for r in rows if r.code in place}
+    return np.array([chosen[i] for i in sorted(chosen)])
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.25, least: int = 256) -> DataFrame:
     """The ``k`` nearest ``vectors`` found for each of ``queries``, other than the
     one of its own id: ``query_id, rank, vec_id, score``.
 
     Both have ``vec_id`` and ``embedding``.  Every vector is indexed.  The pivots
-    are at most 128 vectors chosen by a hash of their ids.  A query reads half of
+    are at most 128 different vectors chosen by a hash of their ids.  A query reads half of
     the inverted files (all, if there are few); in each it ranks again ``share``
     of the vectors by the exact product in double precision, and ``least`` at
     least.  Ties go to the smaller id.  Vectors that :func:`usable` leaves out,
@@ -89,10 +101,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     if top is None:
         return spark.createDataFrame([], result)
     width, longest = top.width, top.longest
-    count = max(1, min(PIVOTS, top.n // ROWS_PER_PIVOT))
-    draw = F.xxhash64(F.lit("pivot"), F.col("vec_id"))
-    chosen = vectors.where(F.size("embedding") == width).orderBy(draw, "vec_id").limit(count).toArrow().combine_chunks()
-    pivots = _unit(_matrix(chosen.column("embedding").chunk(0), width), longest)
+    chosen = _pivots(vectors.where(F.size("embedding") == width), max(1, min(PIVOTS, top.n // ROWS_PER_PIVOT)))
+    pivots, count = _unit(chosen, longest), len(chosen)
     files = stored(_posted(vectors, pivots, longest, min(POSTED, count)), "pivot-files")
     asked = stored(_posted(queries, pivots, None, max(min(count, 16), count // 2)), "pivot-queries")
 

@@ -155,5 +155,9 @@ def test_nearest_vectors_against_all_products(spark):
         assert sorted(got["rank"]) == list(range(1, 21)) and query not in set(got.vec_id)
         assert np.allclose(got.score, score[got.vec_id])
     assert found.query_id.nunique() == 120 and hits >= 0.9 * 120 * 20
+    # A large group of copies gives one pivot.
+    copies = table.where("vec_id < 3000").union(spark.range(10_000, 13_000).crossJoin(table.where("vec_id = 50").select("embedding")))
+    pivots = nearest._pivots(copies, 128)
+    assert pivots.shape == (128, 16) and len(np.unique(pivots, axis=0)) == 128
     few = nearest.nearest(table.where("vec_id < 5"), table.where("vec_id = 0"))
     assert few.count() == 4 and nearest.nearest(table.limit(0), table).count() == 0
