@@ -13,7 +13,6 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators.aggregates import movie_rating_stats, ranked_top_movies
 from marquee.operators.recommend import movie_cooccurrence
@@ -28,6 +27,7 @@ from marquee.operators.reports import (
     user_demographics,
 )
 from marquee.plans.sources import load_and_register_sources
+from marquee.sources.delimited import read_delimited
 from marquee.sources.result_tsv import read_result_tsv, write_result_tsv
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,11 @@ def report_chain(
     run_dir: str,
     database: str | None = None,
 ) -> DataFrame:
-    """Run the whole report and return the one-row dataset summary."""
+    """Run the whole report and return the one-row dataset summary.
+
+    Ratings are the tolerantly read lines, fractional stars and padded or
+    three-field lines included; movies and users are the registered tables.
+    """
     base = run_dir.rstrip("/")
     counts = load_and_register_sources(
         spark, rating_lines, movie_lines, user_lines, f"{base}/tables", database=database, replace=True
@@ -59,10 +63,10 @@ def report_chain(
     def table(name: str) -> DataFrame:
         return spark.table(f"{database}.{name}" if database else name)
 
-    ratings, movies, users = table("ratings"), table("movies"), table("users")
-    rows = ratings.where(
-        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
-    ).withColumn("rating", F.col("rating").cast("double"))
+    movies, users = table("movies"), table("users")
+    # Parsed once: all results below start from the tolerantly read rows.
+    read_delimited(rating_lines).write.mode("error").parquet(f"{base}/rating_rows")
+    rows = spark.read.parquet(f"{base}/rating_rows")
 
     stats = movie_rating_stats(rows)
     _run_together(
@@ -92,12 +96,13 @@ def report_chain(
 
 
 def _report_summary_sql() -> str:
-    from marquee.sources.regex_scan import READ_MOVIES_SQL, READ_RATINGS_SQL, READ_USERS_SQL
+    from marquee.operators._sql import delimited_rows
+    from marquee.sources.regex_scan import READ_MOVIES_SQL, READ_USERS_SQL
 
     return f"""
-WITH r AS ({READ_RATINGS_SQL}), m AS ({READ_MOVIES_SQL}), u AS ({READ_USERS_SQL}),
+WITH m AS ({READ_MOVIES_SQL}), u AS ({READ_USERS_SQL}),
 t AS (SELECT (SELECT count(DISTINCT movie_id) FROM m) AS total_movies,
-             (SELECT count(*) FROM r WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL) AS total_ratings,
+             (SELECT count(*) FROM {delimited_rows()}) AS total_ratings,
              (SELECT count(*) FROM u WHERE gender IN ('M', 'F')) AS total_users)
 SELECT total_movies, total_ratings, total_users,
        CASE WHEN total_movies > 0 THEN total_ratings // total_movies ELSE 0 END AS votes_per_movie,

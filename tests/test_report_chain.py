@@ -26,3 +26,12 @@ def test_report_chain_writes_everything_and_reruns_identically(spark, scratch_di
     assert summary.collect() == again.collect()
     for name in results:
         assert _texts(spark, os.path.join(first, "results", name)) == _texts(spark, os.path.join(second, "results", name))
+
+
+def test_report_chain_counts_what_the_tolerant_reader_keeps(spark, scratch_dir):
+    # Made-up lines that the whole-line patterns reject: half stars, padding, three fields.
+    more = ["5::60::4.5::965000000", " 5 :: 50 :: 4 :: 965000000 ", "5::40::3", "5::40::bad::965000000"]
+    drops = [lines_frame(spark, lines) for lines in (RATING_LINES + more, MOVIE_LINES, USER_LINES)]
+    run = os.path.join(scratch_dir, "run")
+    assert tuple(report_chain(spark, *drops, run, database="tolerant_case").collect()[0]) == (6, 16, 5, 2, 3)
+    assert "60\t4.50\t1" in _texts(spark, os.path.join(run, "results", "avg_ratings"))
