@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
+    collocations,
     decontamination,
     extraction,
+    filter_audit,
+    kneser_ney,
     language,
     mixing,
     near_duplicates,
@@ -111,3 +114,34 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.classify_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from six of seven folds:
+    ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
+
+    Pairs of words are counted, not triples, which would take more than twice the
+    disk space.
+    """
+    docs, held_out = _table(spark, data_dir, "documents"), _held_out(7, 2)
+    model = kneser_ney.train_ngram_model(docs.where(~held_out), order=2)
+    return kneser_ney.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.words).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def audit_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
