@@ -26,7 +26,7 @@ from marquee.llm.storage import stored
 from marquee.llm.words import read_words, sequence_codes, text_runs
 
 MARKS = ".,;:!?\n\x0b\x0c\r"
-RUN_BYTES = 1 << 24
+RUN_BYTES = 1 << 23
 FILTER_BITS = 25
 
 
