@@ -27,8 +27,8 @@ from marquee.llm.textmodels import small_runs
 from marquee.llm.words import BASE, read_words, spread
 from marquee.session import fresh_path
 
-RUN_BYTES = 1 << 24
-PART_BYTES = 1 << 25
+RUN_BYTES = 1 << 23
+PART_BYTES = 1 << 24
 MOST_PART_BITS = 16
 
 BEGIN, END = np.uint64(1), np.uint64(2)
@@ -274,7 +274,7 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in small_runs(batch, "text", RUN_BYTES >> 2):
+            for run in small_runs(batch, "text", RUN_BYTES >> 1):
                 grams, length = sentence_grams(run.column("text"), model.order)
                 starts = np.cumsum(length) - length
                 chance, occurrences = model.score(grams)
