@@ -54,11 +54,21 @@ def printf_round2(value: Column | str) -> Column:
     return text.try_cast("double")
 
 
-def utc_year(epoch_seconds: Column | str) -> Column:
-    """UTC calendar year of epoch seconds, independent of the session time zone."""
+def _utc_date(epoch_seconds: Column | str) -> Column:
+    """UTC date of epoch seconds, independent of the session time zone."""
     ts = _col(epoch_seconds).cast("bigint")
     days = F.call_function("div", ts - F.pmod(ts, F.lit(SECONDS_PER_DAY)), F.lit(SECONDS_PER_DAY))
-    return F.year(F.date_from_unix_date(days.try_cast("int")))
+    return F.date_from_unix_date(days.try_cast("int"))
+
+
+def utc_year(epoch_seconds: Column | str) -> Column:
+    """UTC calendar year of epoch seconds, independent of the session time zone."""
+    return F.year(_utc_date(epoch_seconds))
+
+
+def utc_month(epoch_seconds: Column | str) -> Column:
+    """First day of the UTC calendar month of epoch seconds, as a date."""
+    return F.trunc(_utc_date(epoch_seconds), "month")
 
 
 def user_bucket(key: Column | str, num_buckets: int) -> Column:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import aggregates, analyses, collaborative_all, layout, recommend, reports, sampling
+from marquee.operators import aggregates, analyses, collaborative_all, layout, recommend, related, reports, sampling
+from marquee.plans import curation
 from marquee.plans.batch import movie_stats_batch as _movie_stats_batch
 from marquee.plans.report_chain import report_chain as _report_chain
 from marquee.plans.sources import load_and_register_sources as _load_and_register
@@ -21,6 +22,7 @@ from marquee.plans.sources import parse_sources
 from marquee.plans.tables import load_table
 from marquee.session import fresh_path
 from marquee.sources import catalog, delimited, regex_scan, result_tsv
+from marquee.streaming import rising
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -131,9 +133,27 @@ def movie_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.movie_cooccurrence(_rows(spark, data_dir))
 
 
+def rising_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the ratings as a stream of files, and rank the months' risers."""
+    run = fresh_path(spark, "rising")
+    # As a pattern, the path can be a table in a single file as well as a folder.
+    landing = f"{data_dir.rstrip('/')}/ratings.parquet*"
+    counts = rising.follow_ratings(spark, landing, f"{run}/counts", f"{run}/progress")
+    return rising.rising_movies(counts, _t(spark, data_dir, "movies"))
+
+
+def curate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [_t(spark, data_dir, name) for name in ("ratings", "movies", "users")]
+    return curation.curate_ratings(spark, *tables, fresh_path(spark, "curated"))
+
+
 # ---- recommendations -----------------------------------------------------
 
 
+def related_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related.related_movies(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies"))
+
+
 def user_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.user_favorites(_t(spark, data_dir, "ratings"))
 
