@@ -13,8 +13,19 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import aggregates, analyses, collaborative_all, layout, recommend, related, reports, sampling
-from marquee.plans import curation
+from marquee.operators import (
+    aggregates,
+    analyses,
+    collaborative_all,
+    content_all,
+    evaluate,
+    layout,
+    recommend,
+    related,
+    reports,
+    sampling,
+)
+from marquee.plans import curation, user_buckets
 from marquee.plans.batch import movie_stats_batch as _movie_stats_batch
 from marquee.plans.report_chain import report_chain as _report_chain
 from marquee.plans.sources import load_and_register_sources as _load_and_register
@@ -150,6 +161,24 @@ def curate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- recommendations -----------------------------------------------------
 
 
+def recommend_collaborative_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collaborative lists for all users, worked off in ten user buckets."""
+    ratings, movies = _t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies")
+    return user_buckets.recommend_by_bucket(spark, ratings, movies, fresh_path(spark, "buckets"))
+
+
+def recommend_content_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return content_all.recommend_content_all_users(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies"))
+
+
+def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hide every user's latest like, and look for it in their lists."""
+    ratings, movies = _t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies")
+    hidden = fresh_path(spark, "hidden-likes")
+    evaluate.latest_liked(ratings, movies).write.parquet(hidden)
+    return evaluate.evaluate_recommenders(ratings, movies, spark.read.parquet(hidden))
+
+
 def related_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return related.related_movies(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies"))
 
