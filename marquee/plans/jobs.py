@@ -20,6 +20,7 @@ from marquee.operators import (
     content_all,
     evaluate,
     layout,
+    learned,
     recommend,
     related,
     reports,
@@ -179,6 +180,12 @@ def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.evaluate_recommenders(ratings, movies, spark.read.parquet(hidden))
 
 
+def learned_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn to predict ratings, test it, and recommend movies to every user."""
+    ratings, movies = _t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies")
+    return learned.learned_recommendations(ratings, movies, fresh_path(spark, "learned"))
+
+
 def related_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return related.related_movies(_t(spark, data_dir, "ratings"), _t(spark, data_dir, "movies"))
 
