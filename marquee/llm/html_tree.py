@@ -9,8 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# In a tag, a quote opens a value only after an equals sign.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>", re.S
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S
 )
 ATTRIBUTE = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
@@ -118,6 +119,10 @@ class Tree:
         at = in_link = linked = 0
         hidden: list[Hidden] = []
         muted = False
+        # No tag ends after this; without a bound, every open one would be read to
+        # the end of the page.
+        last = page.rfind(">") + 1
+        unclosed: set[str] = set()
 
         def flush() -> None:
             nonlocal linked, run
@@ -137,8 +142,8 @@ class Tree:
                     return
 
         while True:
-            token = TOKEN.search(page, at)
-            piece = page[at : token.start()] if token else page[at:]
+            token = TOKEN.search(page, at, last)
+            piece = page[at : token.start()] if token else page[at:].partition("<!--")[0]
             if piece and not muted:
                 run.append(piece)
                 linked += len(piece) * (in_link > 0)
@@ -146,6 +151,8 @@ class Tree:
                 break
             at = token.end()
             if not token[2]:
+                if token[0].startswith("<!--") and not token[0].endswith(("-->", "--!>")):
+                    break
                 continue
             name, ending = token[2].lower(), bool(token[1])
             while hidden and hidden[-1].name == "svg" and name in NOT_DRAWN and not ending:
@@ -166,9 +173,14 @@ class Tree:
                     hidden.append(Hidden(name, len(path), len(self.parents), run, len(run), linked, in_link, muted))
                     muted = True
             elif name in RAW:
-                if not ending and not token[3].endswith("/"):
+                if not ending and not token[3].endswith("/") and name not in unclosed:
                     end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
-                    at = end.end() if end else len(page)
+                    if end:
+                        at = end.end()
+                    elif name == "noscript":
+                        unclosed.add(name)
+                    else:
+                        at = len(page)
             elif name in INLINE:
                 if name == "a":
                     in_link = 0 if ending else 1

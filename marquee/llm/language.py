@@ -62,11 +62,11 @@ def train_language_model(
     """Fit the model; one text in eight only calibrates it.
 
     ``rejected`` is the share of correctly labelled calibration texts that may
-    fall below the rejection score.
+    fall below the rejection score.  Without texts, the model knows no language.
     """
     names = sorted(set(languages))
     if not names:
-        raise ValueError("no labelled texts to learn languages from")
+        return LanguageModel([], np.zeros((1 << BITS, 1), np.float32), np.zeros(1, np.float32), 1.0, 1.0)
     rng = np.random.default_rng(5)
     table = rng.normal(0, 0.1, (1 << BITS, dimensions)).astype(np.float32)
     weights, bias = np.zeros((dimensions, len(names)), np.float32), np.zeros(len(names), np.float32)
@@ -114,7 +114,7 @@ def score_texts(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     """Calibrated probability of each language for each whole text."""
     data, starts, ends = padded_bytes(texts, max(WIDTHS) - 1)
     filled = np.flatnonzero(ends > starts)
-    total = np.zeros((len(starts), len(model.languages)), np.float64)
+    total = np.zeros((len(starts), len(model.bias)), np.float64)
     if len(filled):
         # Sums up to each text's end, and over its padding, which is dropped.
         edges = np.stack([starts[filled], ends[filled]], axis=1).ravel()
@@ -129,7 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     ``language``, ``score`` and ``accepted``.
 
     A null text and one without any letter are ``und`` with score 0 and not
-    accepted; others get the most likely language, accepted unless its calibrated
+    accepted, and so are all texts if the model knows no language; others get the most likely language, accepted unless its calibrated
     probability is below the model's rejection score.  Equal texts get equal
     results; no rows give no rows.
     """
@@ -143,7 +143,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
         for batch in batches:
             for part in small_runs(batch, "text"):
                 chance = score_texts(model, part.column("text"))
-                known = part.column("text").is_valid().to_numpy(zero_copy_only=False)
+                known = part.column("text").is_valid().to_numpy(zero_copy_only=False) & (len(model.languages) > 0)
                 score = np.where(known, chance.max(axis=1), 0.0)
                 best = np.where(known, chance.argmax(axis=1), len(names) - 1)
                 columns = [part.column("doc"), names[best], score, known & (score >= model.reject_below)]

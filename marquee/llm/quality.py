@@ -99,9 +99,14 @@ def train_quality_model(
     texts: list[str], labels: list[int], filters: int = 12, epochs: int = 4, rate: float = 0.1, chunks_per_text: int = 4
 ) -> QualityModel:
     """Fit the filters on chunks drawn from all over each text, then the
-    document's logistic unit on whole texts."""
+    document's logistic unit on whole texts.
+
+    Without texts of both labels, all texts get the same score: the share of good
+    ones, with one text of either label added.
+    """
     if len(set(labels)) < 2:
-        raise ValueError("texts of both labels are needed")
+        odds = (sum(labels) + 1) / (len(labels) - sum(labels) + 1)
+        return QualityModel(np.zeros((WIDTH // 2, ALPHABET**2, 1), np.float32), np.zeros(2, np.float32), float(np.log(odds)))
     rng = np.random.default_rng(11)
     target = np.array(labels, np.float32)
     length, rows, owners = 2 * HALF_CHUNK, [], []

@@ -126,8 +126,14 @@ def _inflate(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
 
 
 def _header_lines(head: bytes) -> dict[str, str]:
-    fields = (line.partition(":") for line in head.decode("utf-8", "replace").splitlines()[1:])
-    return {name.strip().lower(): value.strip() for name, colon, value in fields if colon}
+    """The named fields of a record.  Only line feeds end a line, not the other line
+    separators that a URL can hold, and the first field of a name counts."""
+    found: dict[str, str] = {}
+    for line in head.decode("utf-8", "replace").split("\n")[1:]:
+        name, colon, value = line.partition(":")
+        if colon:
+            found.setdefault(name.strip().lower(), value.strip(" \t\r"))
+    return found
 
 
 def parse_record(data: bytes | memoryview, start: int) -> tuple[dict | None, int, str | None]:

@@ -6,11 +6,14 @@ from __future__ import annotations
 
 import gzip
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from marquee.llm import extraction, language, nearest, quality, training_pages, warc
+import corpus_pipeline
+from marquee.llm import extraction, jobs, language, nearest, quality, training_pages, warc
 from marquee.llm.html_tree import Tree
 from marquee.llm.url_reputation import judge_urls
 
@@ -42,6 +45,15 @@ def _archive(n: int) -> list[bytes]:
     return [warc.format_record(i, f"http://x/{i}", rng.randbytes(300), None, "2020-01-01T00:00:00Z") for i in range(n)]
 
 
+def test_urls_cannot_write_header_fields(spark, scratch_dir):
+    # Made-up URLs that hold line separators and fields of their own.
+    urls = {i: f"http://a.org/{mark}WARC-Record-ID:<urn:page:99>" for i, mark in enumerate("\u2028\u2029\x85\n\r")}
+    pages = spark.createDataFrame([(i, u, f"text {i}") for i, u in urls.items()], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch_dir}/archives")
+    found = {r.page_id: r.url for r in warc.archived_pages(warc.read_archives(spark, f"{scratch_dir}/archives")).collect()}
+    assert set(found) == set(urls) and all(found[i] == urls[i] for i in (0, 1, 2))
+
+
 def test_damage_is_a_gap_and_later_records_are_read():
     for pack in (bytes, gzip.compress):
         parts = [pack(r) for r in _archive(9)]
@@ -114,6 +126,49 @@ def _texts(rng: random.Random, syllables: str, n: int) -> list[str]:
     return [" ".join(word() for _ in range(rng.randint(5, 200))) for _ in range(n)]
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ('<p class="lead"">one</p><p>two</p><p class="end">three</p>', ["one", "two", "three"]),
+        ("<p title=it's>one</p><p>two</p><p title='x>y'>three", ["one", "two", "three"]),
+        ("<p>one</p><!--><p>two</p><!-- no --><p>three", ["one", "two", "three"]),
+        ("<p>one</p><noscript><p>two</p><p>three", ["one", "two", "three"]),
+        ("<p>one</p><noscript>no</noscript><p>two</p><!-- no <b>no", ["one", "two"]),
+    ],
+)
+def test_faulty_markup_hides_no_text(page, texts):
+    assert [t for t in Tree(page).texts if t] == texts
+
+
+def test_pages_of_unclosed_tags_are_read_in_one_pass():
+    started = time.process_time()
+    for part in ("<a", "<a ", "<a ='", "<noscript>"):
+        Tree(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 20
+
+
+def test_models_without_labels(spark):
+    model = language.train_language_model([], [])
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    found = language.identify_languages(docs, model).collect()
+    assert [(r.language, r.score, r.accepted) for r in found] == [("und", 0.0, False)] * 2
+    for labels, score in (([], 0.5), ([1, 1], 0.75), ([0, 0], 0.25)):
+        model = quality.train_quality_model(["a"] * len(labels), labels)
+        assert [r.score for r in quality.classify_quality(docs, model).collect()] == pytest.approx([score] * 2)
+
+
+def test_jobs_on_empty_tables(spark, scratch_dir):
+    schemas = {
+        "documents": "doc_id long, text string, lang string, source string, n_chars long",
+        "labels": "doc_id long, quality int, toxic int",
+        "benchmark": "item_id long, text string",
+    }
+    for name, schema in schemas.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.identify_document_languages, jobs.score_document_quality, jobs.score_document_likelihood, corpus_pipeline.run):
+        assert job(spark, scratch_dir).count() == 0
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     one, two = _texts(rng, "ka ri to mu se", 80), _texts(rng, "sch ein ßer ung", 80)
