@@ -1,9 +1,10 @@
 """Find benchmark passages in training text with a positional inverted index.
 
-The index stores where every word that the benchmark uses stands in the corpus.
-Each window of consecutive benchmark words is looked up by its rarest words:
-their position lists, shifted by the words' offsets in the window, are
-intersected, and what remains is compared word by word.
+The words of the benchmark are counted in the corpus first.  The index then stores
+where the rarest words of each window of consecutive benchmark words stand.
+Their position lists, shifted by the words' offsets in the window, are
+intersected, and what remains is compared word by word.  The same lists tell where
+these words stand near each other in any order.
 """
 
 from __future__ import annotations
@@ -28,16 +29,25 @@ def words_of(text: Column) -> Column:
     return F.filter(split_words(F.translate(text, ASCII_UPPER, ASCII_LOWER)), lambda w: w != "")
 
 
-def index_terms(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Positions in ``docs`` (``doc_id, text``) of all words that ``items``
-    (``item_id, text``) use: ``term, doc_id, pos``, stored in the shared folder.
+def folded_words(text: Column) -> Column:
+    """All words with their positions, A-Z lower-cased."""
+    return F.posexplode(split_words(F.translate(text, ASCII_UPPER, ASCII_LOWER))).alias("pos", "term")
 
-    Terms are folded to lower case in all scripts, which finds a little too
-    much; matches are compared exactly later.
-    """
-    terms = items.select(F.explode(split_words(F.lower("text"))).alias("term")).where("term != ''").distinct()
-    postings = docs.select("doc_id", F.posexplode(split_words(F.lower("text"))).alias("pos", "term"))
-    return stored(postings.join(terms, "term", "left_semi").select("term", "doc_id", "pos"), "postings")
+
+def count_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """How often each word of ``phrases`` (``words``) stands in ``docs``: ``term,
+    df``, stored in the shared folder.  Words that don't occur are left out."""
+    terms = phrases.select(F.explode("words").alias("term")).distinct()
+    words = docs.select(folded_words(F.col("text"))).join(terms, "term", "left_semi")
+    return stored(words.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "term-counts")
+
+
+def index_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Positions in ``docs`` (``doc_id, text``) of the words in ``terms``: ``term,
+    doc_id, pos``, stored in the shared folder."""
+    postings = docs.select("doc_id", folded_words(F.col("text")))
+    wanted = terms.select("term").distinct()
+    return stored(postings.join(wanted, "term", "left_semi").select("term", "doc_id", "pos"), "postings")
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
@@ -50,52 +60,54 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
     )
 
 
-def rare_terms(phrases: DataFrame, postings: DataFrame, most: int) -> DataFrame:
-    """The ``most`` rarest positions of each phrase (``phrase, words``) by the
-    number of postings: ``phrase, term, offset, wanted``.  Phrases with a word
-    that the corpus lacks cannot occur and are left out."""
-    counts = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    terms = phrases.select("phrase", F.posexplode(F.transform("words", F.lower)).alias("offset", "term"))
-    rare = Window.partitionBy("phrase").orderBy("df", "offset")
+def rare_terms(phrases: DataFrame, counts: DataFrame, most: int) -> DataFrame:
+    """The ``most`` rarest places of each phrase (``phrase, words``) by the number
+    of times that their words occur: ``phrase, term, offset, rank, places``, where
+    ``places`` counts all of the phrase.  Phrases with a word that the corpus lacks
+    cannot occur and are left out."""
+    terms = phrases.select("phrase", F.posexplode("words").alias("offset", "term"))
+    all_places = Window.partitionBy("phrase")
     return (
         terms.join(counts, "term", "left")
-        .withColumn("df", F.coalesce("df", F.lit(0)))
-        .withColumn("rank", F.row_number().over(rare))
-        .withColumn("least", F.min("df").over(Window.partitionBy("phrase")))
-        .withColumn("wanted", F.count(F.lit(1)).over(Window.partitionBy("phrase")))
-        .where((F.col("rank") <= most) & (F.col("least") > 0))
-        .select("phrase", "term", "offset", F.least("wanted", F.lit(most)).alias("wanted"))
+        .withColumn("rank", F.row_number().over(all_places.orderBy("df", "offset")))
+        .withColumn("known", F.count("df").over(all_places))
+        .withColumn("places", F.count(F.lit(1)).over(all_places))
+        .where((F.col("rank") <= most) & (F.col("known") == F.col("places")))
+        .select("phrase", "term", "offset", "rank", "places")
     )
 
 
-def find_phrases(postings: DataFrame, phrases: DataFrame, intersect: int = 2) -> DataFrame:
+def find_phrases(postings: DataFrame, rare: DataFrame, intersect: int = 2) -> DataFrame:
     """Where phrases can start: ``doc_id, start, phrase``, from the intersection
     of the shifted position lists of their ``intersect`` rarest words."""
     hits = (
-        postings.join(rare_terms(phrases, postings, intersect), "term")
-        .select("doc_id", (F.col("pos") - F.col("offset")).alias("start"), "phrase", "offset", "wanted")
+        postings.join(rare.where(F.col("rank") <= intersect), "term")
+        .select("doc_id", (F.col("pos") - F.col("offset")).alias("start"), "phrase", "offset", "places")
         .where("start >= 0")
     )
-    met = hits.groupBy("doc_id", "start", "phrase", "wanted").agg(F.count_distinct("offset").alias("met"))
-    return met.where(F.col("met") == F.col("wanted")).select("doc_id", "start", "phrase")
+    met = hits.groupBy("doc_id", "start", "phrase", "places").agg(F.count_distinct("offset").alias("met"))
+    return met.where(F.col("met") == F.least("places", F.lit(intersect))).select("doc_id", "start", "phrase")
 
 
-def find_near(postings: DataFrame, phrases: DataFrame, terms: int = 3, within: int = 20) -> DataFrame:
-    """Documents where the ``terms`` rarest different words of a phrase stand
-    within ``within`` words of each other in any order: ``doc_id, phrase, start``."""
-    wanted = rare_terms(phrases, postings, terms).groupBy("phrase", "term").agg(F.first("wanted").alias("wanted"))
-    different = wanted.withColumn("wanted", F.count(F.lit(1)).over(Window.partitionBy("phrase")))
+def find_near(postings: DataFrame, rare: DataFrame, within: int = 20) -> DataFrame:
+    """Documents where the different ``rare`` words of a phrase stand within
+    ``within`` words of each other in any order: ``doc_id, phrase, start``."""
+    of_phrase = Window.partitionBy("phrase")
+    different = rare.select("phrase", "term").distinct().withColumn("wanted", F.count(F.lit(1)).over(of_phrase))
     ahead = Window.partitionBy("doc_id", "phrase").orderBy("pos").rangeBetween(0, within)
     met = postings.join(different, "term").withColumn("met", F.size(F.collect_set("term").over(ahead)))
-    return met.where(F.col("met") == F.col("wanted")).select("doc_id", "phrase", F.col("pos").alias("start"))
+    return met.where(F.col("met") == F.col("wanted")).groupBy("doc_id", "phrase").agg(F.min("pos").alias("start"))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """Benchmark words in every document: ``doc_id, n_words, n_hit, item_ids``.
+    """Benchmark words in every document: ``doc_id, n_words, n_hit, item_ids,
+    near_item_ids``.
 
     A document word is hit if it lies inside any occurrence of a window of
     ``window`` consecutive words of an item (of all its words, if fewer).
-    ``item_ids`` are the items with occurring windows, sorted as strings.  Null
+    ``item_ids`` are the items with occurring windows, sorted as strings, and
+    ``near_item_ids`` those of which the three rarest words of a window stand close
+    together, in any order, which can be a changed copy or chance.  Null
     and empty texts have no words; items without words match nothing; items that
     repeat a text are all named; rows that repeat a doc_id are judged by their
     own text; other columns are ignored.
@@ -106,14 +118,23 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         .groupBy(F.array_join("words", " ").alias("phrase"), "words")
         .agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
     )
+    phrases = stored(phrases, "windows")
+    # Only the rarest words of each window are indexed, so frequent ones take no
+    # space unless a window has no others.
+    rare = stored(rare_terms(phrases, count_terms(docs, phrases), 3), "rare-terms")
+    postings = index_terms(docs, rare)
+    near = find_near(postings, rare).withColumn("exact", F.lit(False))
     found = (
-        find_phrases(index_terms(docs, items), phrases.select("phrase", "words"))
+        find_phrases(postings, rare)
+        .withColumn("exact", F.lit(True))
+        .unionByName(near)
         .join(phrases, "phrase")
         .groupBy(F.col("doc_id").alias("f_doc_id"))
-        .agg(F.collect_list(F.struct("start", "words", "items")).alias("found"))
+        .agg(F.collect_list(F.struct("start", "words", "items", "exact")).alias("found"))
     )
     # Compared word by word, by the document's own words.
-    exact = F.filter("found", lambda f: F.slice("words", f["start"] + 1, F.size(f["words"])) == f["words"])
+    exact = F.filter("found", lambda f: f["exact"] & (F.slice("words", f["start"] + 1, F.size(f["words"])) == f["words"]))
+    near_items = F.flatten(F.transform(F.filter("found", lambda f: ~f["exact"]), lambda f: f["items"]))
     covered = F.flatten(
         F.transform("hits", lambda f: F.sequence(f["start"], f["start"] + F.size(f["words"]).cast("int") - 1))
     )
@@ -128,11 +149,17 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
             "found",
             split_words(F.when(F.col("found").isNotNull(), F.translate(text, ASCII_UPPER, ASCII_LOWER)).otherwise(text)).alias("words"),
         )
-        .select("doc_id", (F.size("words") - edges).cast("long").alias("n_words"), F.coalesce(exact, F.array()).alias("hits"))
+        .select(
+            "doc_id",
+            (F.size("words") - edges).cast("long").alias("n_words"),
+            F.coalesce(exact, F.array()).alias("hits"),
+            F.array_sort(F.array_distinct(F.coalesce(near_items, F.array()))).alias("near_item_ids"),
+        )
     )
     return judged.select(
         "doc_id",
         "n_words",
         F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda f: f["items"])))).alias("item_ids"),
+        "near_item_ids",
     )

@@ -88,7 +88,8 @@ def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document: ``doc_id, n_words, n_hit, n_items,
-    items_sha256, contaminated``, with a digest of the sorted item ids."""
+    items_sha256, contaminated, near_item_ids``, with a digest of the sorted item
+    ids."""
     found = decontamination.decontaminate(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
@@ -97,6 +98,7 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "near_item_ids",
     )
 
 

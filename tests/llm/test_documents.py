@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marquee.llm import near_duplicates as nd
 from marquee.llm.components import connected_components
-from marquee.llm.decontamination import decontaminate, find_near, index_terms
+from marquee.llm.decontamination import decontaminate
 from marquee.llm.mixing import mix_sources
 from marquee.llm.sharding import assign_shards, jump_shard
 
@@ -179,8 +179,16 @@ def test_benchmark_passages_equal_plain_search(spark):
 
 
 def test_rare_words_near_each_other(spark):
-    texts = {1: "rare and some words then scarce", 2: "scarce " + "and " * 50 + "rare", 3: "rare"}
+    texts = {1: "rare and some words then scarce", 2: "scarce " + "and " * 50 + "rare", 3: "rare", 4: "rare scarce"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    phrase = spark.sql("SELECT 'rare scarce' AS phrase, array('rare', 'scarce') AS words")
-    items = spark.sql("SELECT 1L AS item_id, 'rare scarce' AS text")
-    assert [r.doc_id for r in find_near(index_terms(docs, items), phrase, terms=2, within=20).collect()] == [1]
+    items = spark.sql("SELECT 7L AS item_id, 'rare scarce' AS text")
+    found = {r.doc_id: (r.n_hit, r.near_item_ids) for r in decontaminate(docs, items).collect()}
+    assert found == {1: (0, ["7"]), 2: (0, []), 3: (0, []), 4: (2, ["7"])}
+
+
+def test_letters_beyond_ascii_keep_their_case_in_copies(spark):
+    # Lower-casing a whole text turns a final capital sigma into another letter than lower-casing the word.
+    text = " ".join(f"ΟΔΟΣ.Α{i}" for i in range(7))
+    docs = spark.createDataFrame([(1, text), (2, text.lower())], "doc_id long, text string")
+    found = {r.doc_id: r.n_hit for r in decontaminate(docs, spark.createDataFrame([(1, text)], "item_id long, text string")).collect()}
+    assert found == {1: 14, 2: 0}
