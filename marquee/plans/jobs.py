@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import (
     aggregates,
     analyses,
+    cohorts,
     collaborative_all,
     content_all,
     evaluate,
@@ -26,7 +27,7 @@ from marquee.operators import (
     reports,
     sampling,
 )
-from marquee.plans import curation, user_buckets
+from marquee.plans import curation, register, user_buckets
 from marquee.plans.batch import movie_stats_batch as _movie_stats_batch
 from marquee.plans.report_chain import report_chain as _report_chain
 from marquee.plans.sources import load_and_register_sources as _load_and_register
@@ -159,6 +160,15 @@ def curate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.curate_ratings(spark, *tables, fresh_path(spark, "curated"))
 
 
+def apply_user_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the raw user lines to the typed register."""
+    return register.apply_user_delivery(_t(spark, data_dir, "users"), _t(spark, data_dir, "user_lines"), fresh_path(spark, "register"))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.retention_cohorts(_t(spark, data_dir, "ratings"))
+
+
 # ---- recommendations -----------------------------------------------------
 
 

@@ -15,6 +15,8 @@ Two profiles exist for every drop:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,8 +74,10 @@ def parse_lines(
     fields: list[tuple[str, str]],
     line_col: str = "line",
     splittable: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Parse a text column with a whole-line pattern into typed columns."""
+    """Parse a text column with a whole-line pattern into typed columns, after the
+    columns ``keep`` as they are."""
     regex = whole_line(pattern)
     line = F.col(line_col)
     # Stage 1 matches and splits each line once; stage 2 only reads those
@@ -82,13 +86,13 @@ def parse_lines(
         groups = F.split(line, "::", len(fields))
     else:
         groups = F.array(*[F.regexp_extract(line, regex, i) for i in range(1, len(fields) + 1)])
-    staged = lines.select(line.rlike(regex).alias("_matched"), groups.alias("_groups"))
+    staged = lines.select(*keep, line.rlike(regex).alias("_matched"), groups.alias("_groups"))
     columns: list[Column] = []
     for index, (name, type_name) in enumerate(fields):
         raw = F.get(F.col("_groups"), index)
         value = raw if type_name == "string" else strict_integer(raw, type_name)
         columns.append(F.when(F.col("_matched"), value).cast(type_name).alias(name))
-    return staged.select(*columns)
+    return staged.select(*keep, *columns)
 
 
 def _profile(patterns: dict[str, str], profile: str) -> str:
@@ -113,10 +117,13 @@ def parse_movies(lines: DataFrame, profile: str = "anchored", line_col: str = "l
     )
 
 
-def parse_users(lines: DataFrame, profile: str = "no_colon", line_col: str = "line") -> DataFrame:
-    """Typed users (user_id, gender, age, occupation, zipcode), one row per line."""
+def parse_users(
+    lines: DataFrame, profile: str = "no_colon", line_col: str = "line", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Typed users (user_id, gender, age, occupation, zipcode), one row per line,
+    after the columns ``keep``."""
     return parse_lines(
-        lines, _profile(USER_PATTERNS, profile), USER_FIELDS, line_col, ("users", profile) in _SPLITTABLE
+        lines, _profile(USER_PATTERNS, profile), USER_FIELDS, line_col, ("users", profile) in _SPLITTABLE, keep
     )
 
 
