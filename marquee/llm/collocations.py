@@ -26,8 +26,9 @@ from marquee.llm.storage import stored
 from marquee.llm.words import read_words, sequence_codes, text_runs
 
 MARKS = ".,;:!?\n\x0b\x0c\r"
-RUN_BYTES = 1 << 23
+RUN_BYTES = 1 << 22
 FILTER_BITS = 25
+SPELT = 1 << 16
 
 
 def _bits(codes: np.ndarray) -> np.ndarray:
@@ -80,9 +81,12 @@ def count_phrases(texts: DataFrame, sizes: range, parts: np.ndarray | None = Non
                         inside &= frequent[i : i + starts]
                 at = np.flatnonzero(inside)
                 _, once, n = np.unique(sequence_codes(words.codes, size)[at], return_index=True, return_counts=True)
-                text = pc.binary_join_element_wise(*[words.strings(at[once] + i) for i in range(size)], blank)
-                columns = [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(size, pa.int32()), len(n)), text.cast(pa.string()), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
+                # Phrases are spelt out a few at a time: their letters take most memory.
+                for start in range(0, len(n), SPELT):
+                    first, found = at[once[start : start + SPELT]], n[start : start + SPELT]
+                    text = pc.binary_join_element_wise(*[words.strings(first + i) for i in range(size)], blank)
+                    columns = [pa.repeat(lang, len(found)), pa.repeat(pa.scalar(size, pa.int32()), len(found)), text.cast(pa.string())]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(found)], ["lang", "size", "phrase", "n"])
 
     counts = texts.mapInArrow(count, "lang string, size int, phrase string, n long")
     return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
