@@ -82,11 +82,12 @@ def find_phrases(postings: DataFrame, rare: DataFrame, intersect: int = 2) -> Da
     of the shifted position lists of their ``intersect`` rarest words."""
     hits = (
         postings.join(rare.where(F.col("rank") <= intersect), "term")
-        .select("doc_id", (F.col("pos") - F.col("offset")).alias("start"), "phrase", "offset", "places")
+        .select("doc_id", (F.col("pos") - F.col("offset")).alias("start"), "phrase", "places", F.expr("1 << (rank - 1)").alias("mark"))
         .where("start >= 0")
     )
-    met = hits.groupBy("doc_id", "start", "phrase", "places").agg(F.count_distinct("offset").alias("met"))
-    return met.where(F.col("met") == F.least("places", F.lit(intersect))).select("doc_id", "start", "phrase")
+    met = hits.groupBy("doc_id", "start", "phrase").agg(F.bit_or("mark").alias("met"), F.max("places").alias("places"))
+    wanted = F.pow(F.lit(2), F.least("places", F.lit(intersect))) - 1
+    return met.where(F.col("met") == wanted).select("doc_id", "start", "phrase")
 
 
 def find_near(postings: DataFrame, rare: DataFrame, within: int = 20) -> DataFrame:
@@ -106,8 +107,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     A document word is hit if it lies inside any occurrence of a window of
     ``window`` consecutive words of an item (of all its words, if fewer).
     ``item_ids`` are the items with occurring windows, sorted as strings, and
-    ``near_item_ids`` those of which the three rarest words of a window stand close
-    together, in any order, which can be a changed copy or chance.  Null
+    ``near_item_ids`` those whose three rarest words stand close together, in any
+    order, which can be a changed copy or chance.  Null
     and empty texts have no words; items without words match nothing; items that
     repeat a text are all named; rows that repeat a doc_id are judged by their
     own text; other columns are ignored.
@@ -115,20 +116,23 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     docs, items = docs.select("doc_id", "text"), items.select("item_id", "text")
     phrases = (
         item_windows(items, window)
-        .groupBy(F.array_join("words", " ").alias("phrase"), "words")
+        .groupBy(F.xxhash64("words").alias("phrase"), "words")
         .agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
     )
     phrases = stored(phrases, "windows")
     # Only the rarest words of each window are indexed, so frequent ones take no
-    # space unless a window has no others.
-    rare = stored(rare_terms(phrases, count_terms(docs, phrases), 3), "rare-terms")
-    postings = index_terms(docs, rare)
-    near = find_near(postings, rare).withColumn("exact", F.lit(False))
+    # space unless a window has no others.  An item as a whole has rarer ones.
+    counts = count_terms(docs, phrases)
+    rare = stored(rare_terms(phrases, counts, 2), "rare-terms")
+    whole = items.groupBy(F.col("item_id").cast("string").alias("phrase")).agg(words_of(F.min("text")).alias("words"))
+    rare_of_items = stored(rare_terms(whole.where("phrase IS NOT NULL"), counts, 3), "rare-terms")
+    postings = index_terms(docs, rare.select("term").union(rare_of_items.select("term")))
+    exact_hits = find_phrases(postings, rare).join(phrases, "phrase").select("doc_id", "start", "words", "items", F.lit(True).alias("exact"))
+    near_hits = find_near(postings, rare_of_items).select(
+        "doc_id", "start", F.array().cast("array<string>").alias("words"), F.array("phrase").alias("items"), F.lit(False).alias("exact")
+    )
     found = (
-        find_phrases(postings, rare)
-        .withColumn("exact", F.lit(True))
-        .unionByName(near)
-        .join(phrases, "phrase")
+        exact_hits.unionByName(near_hits)
         .groupBy(F.col("doc_id").alias("f_doc_id"))
         .agg(F.collect_list(F.struct("start", "words", "items", "exact")).alias("found"))
     )
