@@ -30,6 +30,7 @@ from marquee.llm.textmodels import padded_bytes, small_runs
 
 CELL_NGRAMS = 2_000_000
 KEPT_OVERLAPS = 16_000_000
+POSTED_BYTES = 1 << 23
 
 # Sets are filed by size: each class ends this much above the one before.
 CLASS_WIDTH = 1.5
@@ -130,9 +131,9 @@ def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
     return keys[order], np.append(0, np.cumsum(np.bincount(owner, minlength=len(sizes))))
 
 
-def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, the size of its set, two sums that tell different sets
-    apart, and the keys of its parts."""
+def signatures(docs: DataFrame, n: int) -> DataFrame:
+    """Per row: ``doc_id``, the size of its set, and two sums that tell different
+    sets apart."""
     rows = docs.select("doc_id", "text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,13 +142,11 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 codes, bounds = word_ngrams(part.column("text"), n)
                 running = [np.concatenate([[np.uint64(0)], np.cumsum(c)]) for c in (codes, _mixed(codes ^ BASE))]
                 one, two = (pa.array((r[bounds[1:]] - r[bounds[:-1]]).view(np.int64)) for r in running)
-                keys, ends = part_keys(codes, bounds, percent)
-                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys.view(np.int64)))
-                columns = [part.column("doc_id"), pa.array(np.diff(bounds)), one, two, lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "one", "two", "keys"])
+                columns = [part.column("doc_id"), pa.array(np.diff(bounds)), one, two]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "one", "two"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, size long, one long, two long, keys array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, size long, one long, two long")
 
 
 def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -213,48 +212,69 @@ def _band(percent: int) -> Column:
     return F.floor(F.log("size") / (math.log(100 / percent) * 1.000001)).cast("int")
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From postings (``key, doc_id``) in order of key: each document with the
-    first one of the same key (``a, b``), and with their keys the documents that
-    begin the first and the last run, which may go on in another partition."""
+def postings(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The keys of all documents: ``key, doc_id, first``.
 
-    def pairs(rows: pa.Table, of: np.ndarray, first: np.ndarray, key: pa.Array) -> pa.RecordBatch:
-        ids = rows.column("doc_id").combine_chunks()
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(of)), ids.take(pa.array(first)), key], ["a", "b", "key"])
+    Where several documents of a run of texts have a key, only the first of them is
+    posted for it, so a key that many documents share stays small.  The others are
+    linked with it (``first``), under keys that spread them evenly.
+    """
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in small_runs(batch, "text", POSTED_BYTES):
+                keys, ends = [], [np.zeros(1, np.int64)]
+                for part in small_runs(run, "text"):
+                    found, bounds = part_keys(*word_ngrams(part.column("text"), n), percent)
+                    keys.append(found)
+                    ends.append(bounds[1:] + ends[-1][-1])
+                keys, owner = np.concatenate(keys), np.repeat(np.arange(run.num_rows), np.diff(np.concatenate(ends)))
+                order = np.argsort(keys, kind="stable")
+                keys, owner = keys[order], owner[order]
+                new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+                start = np.flatnonzero(new)
+                first = np.repeat(owner[start], np.diff(np.append(start, len(keys))))
+                links = np.unique(np.stack([owner[~new], first[~new]]), axis=1)
+                ids = run.column("doc_id")
+                columns = [
+                    np.concatenate([keys[start], _mixed(links[0].astype(np.uint64))]).view(np.int64),
+                    ids.take(pa.array(np.concatenate([owner[start], links[0]]))),
+                    pa.concat_arrays([pa.nulls(len(start), ids.type), ids.take(pa.array(links[1]))]),
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0]), *columns[1:]], ["key", "doc_id", "first"])
+
+    return rows.mapInArrow(post, f"key long, doc_id {kind}, first {kind}")
 
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From postings in order of key: each document with the first one of the same
+    key, and the links that came with them (``a, b``)."""
     begun = None
     for batch in batches:
-        if not batch.num_rows:
+        linked = batch.filter(batch.column("first").is_valid())
+        yield pa.RecordBatch.from_arrays([linked.column("doc_id"), linked.column("first")], ["a", "b"])
+        rows = pa.Table.from_batches([batch.filter(batch.column("first").is_null())])
+        if begun is not None:
+            rows = pa.concat_tables([begun, rows])
+        if not rows.num_rows:
             continue
-        rows = pa.Table.from_batches([batch] if begun is None else [*begun.to_batches(), batch])
-        key = rows.column("key").to_numpy()
+        rows = rows.combine_chunks()
+        key, ids = rows.column("key").to_numpy(), rows.column("doc_id").combine_chunks()
         starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         first = np.repeat(starts, np.diff(np.append(starts, len(key))))
         later = np.flatnonzero(first != np.arange(len(key)))
-        yield pairs(rows, later, first[later], pa.nulls(len(later), pa.int64()))
-        if begun is None:
-            yield pairs(rows, starts[:1], starts[:1], pa.array(key[:1]))
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(later)), ids.take(pa.array(first[later]))], ["a", "b"])
         begun = rows.slice(starts[-1], 1)
-    if begun is not None:
-        only = np.zeros(1, np.int64)
-        yield pairs(begun, only, only, begun.column("key").combine_chunks())
 
 
-def _clusters(signed: DataFrame) -> DataFrame:
-    """Documents that agree in a part, directly or over others: ``node, root``.
-
-    The postings are shuffled once, into ranges of key and document, so that a
-    key of many documents spreads over several tasks.  Runs of one key that
-    partitions cut are joined by their first documents, two a partition at most.
-    """
-    postings = signed.select(F.explode("keys").alias("key"), "doc_id")
-    kind = signed.schema["doc_id"].dataType.simpleString()
-    ranges = postings.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    met = stored(ranges.mapInArrow(_meet, f"a {kind}, b {kind}, key long"), "meetings")
-    cut = met.where("key IS NOT NULL").select("a", "key")
-    heads = cut.groupBy(F.col("key").alias("cut_key")).agg(F.min("a").alias("b"))
-    joined = cut.join(heads, F.col("key") == F.col("cut_key")).select("a", "b")
-    return connected_components(met.where("key IS NULL").select("a", "b").unionByName(joined))
+def _clusters(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Documents that agree in a part, directly or over others: ``node, root``."""
+    posted = postings(docs, n, percent)
+    kind = posted.schema["doc_id"].dataType.simpleString()
+    ordered = posted.repartition("key").sortWithinPartitions("key")
+    return connected_components(ordered.mapInArrow(_meet, f"a {kind}, b {kind}"))
 
 
 def _same_document(named: DataFrame, equal: DataFrame, same: Column) -> DataFrame | None:
@@ -294,6 +314,8 @@ def _links(docs: DataFrame, clusters: DataFrame, distinct: DataFrame, n: int, pe
         .select("node", "root", "band", "blocks", block.alias("block"), F.explode(others).alias("other"))
         .select("node", part.alias("part"), F.when(F.col("blocks") == 1, F.pmod(part, F.lit(cells))).otherwise(part).alias("cell"))
     )
+    # Stored, its size is known: if it is small, texts are not shuffled to meet it.
+    placed = stored(placed, "cells")
     texts = docs.select(F.col("doc_id").alias("t_doc_id"), "text").join(placed, F.col("t_doc_id") == F.col("node"))
 
     def join(cell: pa.Table) -> pa.Table:
@@ -325,14 +347,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     Other columns are ignored; no rows give no rows.
     """
     docs = docs.select("doc_id", "text")
-    signed = stored(signatures(docs, n, percent), "signatures")
+    signed = stored(signatures(docs, n), "signatures")
     named = signed.where("size > 0 AND doc_id IS NOT NULL")
     equal = named.groupBy(F.col("size").alias("e_size"), F.col("one").alias("e_one"), F.col("two").alias("e_two")).agg(
         F.min("doc_id").alias("first")
     )
     same = (F.col("size") == F.col("e_size")) & (F.col("one") == F.col("e_one")) & (F.col("two") == F.col("e_two"))
     distinct = equal.select(F.col("first").alias("node"), F.col("e_size").alias("size"))
-    links = _links(docs, _clusters(named), distinct, n, percent, _same_document(named, equal, same))
+    links = _links(docs, _clusters(docs, n, percent), distinct, n, percent, _same_document(named, equal, same))
     return (
         signed.select("doc_id", "size", "one", "two")
         .join(equal, same & F.col("doc_id").isNotNull(), "left")
