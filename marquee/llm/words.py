@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from marquee.llm.textmodels import padded_bytes
 
 # Arrays of several numbers for each byte are made for this many bytes at a time.
-SLICE = 1 << 20
+SLICE = 1 << 17
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
