@@ -88,7 +88,9 @@ def count_phrases(texts: DataFrame, sizes: range, parts: np.ndarray | None = Non
                     columns = [pa.repeat(lang, len(found)), pa.repeat(pa.scalar(size, pa.int32()), len(found)), text.cast(pa.string())]
                     yield pa.RecordBatch.from_arrays([*columns, pa.array(found)], ["lang", "size", "phrase", "n"])
 
-    counts = texts.mapInArrow(count, "lang string, size int, phrase string, n long")
+    # Each run has added up its own phrases, so hardly any more would meet in a task:
+    # they are shuffled as they are, instead of being gathered in memory first.
+    counts = texts.mapInArrow(count, "lang string, size int, phrase string, n long").repartition("lang", "size", "phrase")
     return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
