@@ -7,11 +7,13 @@ have in common.
    n-grams, so such sets agree in at least one part.  Sets that agree in one are
    gathered into clusters, and every similar pair lies within a cluster.  As a
    part holds several n-grams, a passage that two texts share rarely joins them.
-3. Clusters are joined exactly, each in one task or, if large, cut into blocks
-   that meet in pairs.  There, index lists are skipped up to the sets of
+3. Large clusters are taken apart: small bit maps of the sets rule out pairs that
+   differ too much, and what the other pairs connect are the new clusters.
+4. Clusters are joined exactly, each in one task or, if still large, cut into
+   blocks that meet in pairs.  There, index lists are skipped up to the sets of
    comparable size, and the overlaps of a set that resembles an earlier one are
    derived from that one's by the n-grams in which they differ.
-4. Links become groups by connected components.
+5. Links become groups by connected components.
 """
 
 from __future__ import annotations
@@ -25,10 +27,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
+from marquee.llm.parity import parity_maps, possible_groups
 from marquee.llm.storage import stored
 from marquee.llm.textmodels import padded_bytes, small_runs
 
 CELL_NGRAMS = 2_000_000
+
+# Bits of maps that one task compares, where each map counts for MAP_BITS more.
+BLOCK_BITS = 1 << 26
+MAP_BITS = 1 << 13
+
 KEPT_OVERLAPS = 16_000_000
 POSTED_BYTES = 1 << 23
 
@@ -132,8 +140,8 @@ def part_keys(codes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
 
 
 def signatures(docs: DataFrame, n: int) -> DataFrame:
-    """Per row: ``doc_id``, the size of its set, and two sums that tell different
-    sets apart."""
+    """Per row: ``doc_id``, the size of its set, two sums that tell different sets
+    apart, and the set's bit map."""
     rows = docs.select("doc_id", "text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,11 +150,11 @@ def signatures(docs: DataFrame, n: int) -> DataFrame:
                 codes, bounds = word_ngrams(part.column("text"), n)
                 running = [np.concatenate([[np.uint64(0)], np.cumsum(c)]) for c in (codes, _mixed(codes ^ BASE))]
                 one, two = (pa.array((r[bounds[1:]] - r[bounds[:-1]]).view(np.int64)) for r in running)
-                columns = [part.column("doc_id"), pa.array(np.diff(bounds)), one, two]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "one", "two"])
+                columns = [part.column("doc_id"), pa.array(np.diff(bounds)), one, two, parity_maps(codes, bounds)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "one", "two", "bits"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, size long, one long, two long")
+    return rows.mapInArrow(sign, f"doc_id {kind}, size long, one long, two long, bits binary")
 
 
 def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -288,31 +296,62 @@ def _same_document(named: DataFrame, equal: DataFrame, same: Column) -> DataFram
     return named.join(several, F.col("doc_id") == F.col("a")).join(equal, same).select("a", F.col("first").alias("b"))
 
 
-def _links(docs: DataFrame, clusters: DataFrame, distinct: DataFrame, n: int, percent: int, more: DataFrame | None) -> DataFrame:
+def _in_blocks(rows: DataFrame, weight: Column, most: int) -> DataFrame:
+    """Deal rows with the same ``root`` and ``band`` into blocks of a total weight of
+    about ``most``, and add the ``part`` in which two blocks meet: any two rows share
+    one.  ``blocks`` is the number of blocks."""
+    keys = ["root", "band"]
+    dealt = rows.join(rows.groupBy(*keys).agg(F.ceil(F.sum(weight) / most).alias("blocks")), keys)
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != block) | (F.col("blocks") == 1))
+    part = F.xxhash64("root", "band", F.least("block", "other"), F.greatest("block", "other"))
+    met = dealt.withColumn("block", block).withColumn("other", F.explode(others))
+    return met.withColumn("part", part).drop("block", "other")
+
+
+def _taken_apart(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Clusters (``node, root, size``), those of more than ``CELL_NGRAMS`` n-grams
+    divided into what pairs connect that may be similar by their bit maps."""
+    large = stored(members.groupBy("root").agg(F.sum("size").alias("total")).where(F.col("total") > CELL_NGRAMS).select("root"), "large-clusters")
+    if large.isEmpty():
+        return members
+    inside = members.join(large, "root", "left_semi")
+    nodes = inside.select("node", "root").distinct()
+    maps = signed.where("size > 0").join(nodes, F.col("doc_id") == F.col("node")).dropDuplicates(["node", "size", "one", "two"])
+    filed = maps.select("node", "root", "size", "bits", F.explode(F.array(_band(percent), _band(percent) + 1)).alias("band"))
+
+    def compare(part: pa.Table) -> pa.Table:
+        part = part.combine_chunks()
+        groups = possible_groups(part.column("size").to_numpy(), part.column("bits").to_pylist(), percent)
+        return pa.table({"a": part.column("node"), "b": part.column("node").take(pa.array(groups))})
+
+    kind = members.schema["node"].dataType.simpleString()
+    met = _in_blocks(filed, F.col("size") + MAP_BITS, BLOCK_BITS).select("part", "node", "size", "bits")
+    near = connected_components(met.groupBy("part").applyInArrow(compare, f"a {kind}, b {kind}"))
+    near = near.unionByName(near.select(F.col("root").alias("node"), "root")).distinct()
+    divided = inside.drop("root").join(near, "node").select("node", "root", "size")
+    return stored(members.join(large, "root", "left_anti").select("node", "root", "size").unionByName(divided), "divided-clusters")
+
+
+def _links(
+    docs: DataFrame, clusters: DataFrame, distinct: DataFrame, signed: DataFrame, n: int, percent: int, more: DataFrame | None
+) -> DataFrame:
     """Groups of similar sets: ``node, root``, the root being the smallest.
     ``distinct`` has one document (``node, size``) for each different set, and
     ``more`` further links."""
     roots = clusters.select(F.col("root").alias("node"), "root").distinct()
-    members = stored(clusters.unionByName(roots).join(distinct, "node"), "clusters")
+    members = _taken_apart(stored(clusters.unionByName(roots).join(distinct, "node"), "clusters"), signed, percent)
     total = members.agg(F.sum("size")).first()[0] or 0
     cells = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * total // CELL_NGRAMS)
 
-    def with_blocks(rows: DataFrame, *keys: str) -> DataFrame:
-        sizes = rows.groupBy(*keys).agg(F.ceil(F.sum("size") / CELL_NGRAMS).alias("blocks"))
-        return rows.join(sizes, list(keys))
-
-    # A large cluster is cut by size; where that is not enough, each block of it
-    # meets each other block.
-    bands = F.when(F.col("blocks") > 1, F.array(_band(percent), _band(percent) + 1)).otherwise(F.array(F.lit(-1)))
-    filed = stored(with_blocks(members, "root").select("node", "root", "size", F.explode(bands).alias("band")), "cluster-bands")
+    # A cluster that is still large is cut by size; where that is not enough, each
+    # block of it meets each other block.
+    sizes = members.groupBy("root").agg((F.sum("size") > CELL_NGRAMS).alias("large"))
+    bands = F.when(F.col("large"), F.array(_band(percent), _band(percent) + 1)).otherwise(F.array(F.lit(-1)))
+    filed = stored(members.join(sizes, "root").select("node", "root", "size", F.explode(bands).alias("band")), "cluster-bands")
     several = not filed.where("band >= 0").isEmpty()
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != block) | (F.col("blocks") == 1))
-    part = F.xxhash64("root", "band", F.least("block", "other"), F.greatest("block", "other"))
-    placed = (
-        with_blocks(filed, "root", "band")
-        .select("node", "root", "band", "blocks", block.alias("block"), F.explode(others).alias("other"))
-        .select("node", part.alias("part"), F.when(F.col("blocks") == 1, F.pmod(part, F.lit(cells))).otherwise(part).alias("cell"))
+    placed = _in_blocks(filed, F.col("size"), CELL_NGRAMS).select(
+        "node", "part", F.when(F.col("blocks") == 1, F.pmod("part", F.lit(cells))).otherwise(F.col("part")).alias("cell")
     )
     # Stored, its size is known: if it is small, texts are not shuffled to meet it.
     placed = stored(placed, "cells")
@@ -354,7 +393,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     )
     same = (F.col("size") == F.col("e_size")) & (F.col("one") == F.col("e_one")) & (F.col("two") == F.col("e_two"))
     distinct = equal.select(F.col("first").alias("node"), F.col("e_size").alias("size"))
-    links = _links(docs, _clusters(docs, n, percent), distinct, n, percent, _same_document(named, equal, same))
+    clusters, more = _clusters(docs, n, percent), _same_document(named, equal, same)
+    links = _links(docs, clusters, distinct, signed, n, percent, more)
     return (
         signed.select("doc_id", "size", "one", "two")
         .join(equal, same & F.col("doc_id").isNotNull(), "left")

@@ -8,6 +8,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from marquee.llm import near_duplicates as nd
 from marquee.llm.components import connected_components
 from marquee.llm.decontamination import decontaminate
 from marquee.llm.mixing import mix_sources
+from marquee.llm.parity import parity_maps, possible_groups
 from marquee.llm.sharding import assign_shards, jump_shard
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string"
@@ -192,3 +194,25 @@ def test_letters_beyond_ascii_keep_their_case_in_copies(spark):
     docs = spark.createDataFrame([(1, text), (2, text.lower())], "doc_id long, text string")
     found = {r.doc_id: r.n_hit for r in decontaminate(docs, spark.createDataFrame([(1, text)], "item_id long, text string")).collect()}
     assert found == {1: 14, 2: 0}
+
+
+def test_bit_maps_never_part_similar_sets():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 1 << 63, 4000).astype(np.uint64)
+    sets = []
+    for size in (1, 2, 60, 64, 65, 700, 1500):
+        for start in rng.integers(0, 2000, 6):
+            base = pool[start : start + size]
+            sets += [np.unique(np.where(rng.random(size) < share, rng.choice(pool, size), base)) for share in (0, 0.04, 0.1)]
+    sizes = np.array([len(s) for s in sets])
+    maps = parity_maps(np.concatenate(sets), np.append(0, np.cumsum(sizes))).to_pylist()
+    for percent in (60, 80, 100):
+        groups = possible_groups(sizes, maps, percent)
+        for a, b in itertools.combinations(range(len(sets)), 2):
+            common = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * common >= percent * (sizes[a] + sizes[b] - common):
+                assert groups[a] == groups[b]
+    others = [np.sort(rng.choice(pool, size, replace=False)) for size in rng.integers(300, 450, 40)]
+    sizes = np.array([len(s) for s in others])
+    maps = parity_maps(np.concatenate(others), np.append(0, np.cumsum(sizes))).to_pylist()
+    assert len(np.unique(possible_groups(sizes, maps, 80))) == 40
