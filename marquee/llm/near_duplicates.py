@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.parity import parity_maps, possible_groups
+from marquee.llm.prefilter import likely_among
 from marquee.llm.storage import stored
 from marquee.llm.textmodels import padded_bytes, small_runs
 
@@ -355,7 +356,8 @@ def _links(
     )
     # Stored, its size is known: if it is small, texts are not shuffled to meet it.
     placed = stored(placed, "cells")
-    texts = docs.select(F.col("doc_id").alias("t_doc_id"), "text").join(placed, F.col("t_doc_id") == F.col("node"))
+    texts = likely_among(docs.select(F.col("doc_id").alias("t_doc_id"), "text"), "t_doc_id", placed.select("node"))
+    texts = texts.join(placed, F.col("t_doc_id") == F.col("node"))
 
     def join(cell: pa.Table) -> pa.Table:
         rows = cell.select(["node", "part", "text"]).combine_chunks().sort_by([("part", "ascending"), ("node", "ascending")])

@@ -18,6 +18,7 @@ from marquee.llm.components import connected_components
 from marquee.llm.decontamination import decontaminate
 from marquee.llm.mixing import mix_sources
 from marquee.llm.parity import parity_maps, possible_groups
+from marquee.llm.prefilter import likely_among
 from marquee.llm.sharding import assign_shards, jump_shard
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string"
@@ -216,3 +217,12 @@ def test_bit_maps_never_part_similar_sets():
     sizes = np.array([len(s) for s in others])
     maps = parity_maps(np.concatenate(others), np.append(0, np.cumsum(sizes))).to_pylist()
     assert len(np.unique(possible_groups(sizes, maps, 80))) == 40
+
+
+def test_prefilter_keeps_every_row_with_a_partner(spark):
+    rows = spark.range(20_000).selectExpr("id", "IF(id % 7 = 0, NULL, id) AS node", "'a' AS map", "id AS bit")
+    values = spark.range(0, 20_000, 3).unionByName(spark.createDataFrame([(None,), (3,)], "id long"))
+    kept = {r.node for r in likely_among(rows, "node", values).collect()}
+    wanted = {i for i in range(0, 20_000, 3) if i % 7}
+    assert wanted <= kept and len(kept) < len(wanted) + 100
+    assert likely_among(rows, "node", values.where("id < 0")).isEmpty()
