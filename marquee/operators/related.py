@@ -17,8 +17,8 @@ def related_movies(ratings: DataFrame, movies: DataFrame, like: int = 4, min_com
     ``min_common``, divided by that of users who like at least one of them.  Ties
     go to more common users, then to the smaller id.
 
-    Users' likes are paired in blocks (see ``movie_cooccurrence``), so no user or
-    movie is too active to count in full, and the pairs are summed before they
+    Pairs are counted movie by movie (see ``movie_cooccurrence``), so no user or
+    movie is too active to count in full, and only pairs with enough common users
     meet the number of likes of either movie.
     """
     rated = ratings.join(movies.select("movie_id"), "movie_id", "left_semi")
