@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import utc_year
-from marquee.session import warehouse_path
+from marquee.session import small_tasks, warehouse_path
 from marquee.sources.catalog import table_counts
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "timestamp_val"]
@@ -40,6 +40,7 @@ def write_layout(
     one_file_per_bucket: bool = True,
     files_per_bucket: int | None = None,
     options: dict[str, str] | None = None,
+    arranged: bool = False,
 ) -> DataFrame:
     """Write ``df`` as catalogue table ``table`` (replacing it) and return the
     table read back.
@@ -51,15 +52,17 @@ def write_layout(
     ``files_per_bucket`` slices by a hash of the whole row, so neither a large
     table nor the many rows of one key are written by a few tasks.  Tables with
     partitions alone are rebalanced by them: small partitions get one file,
-    large ones several.  ``options`` go to the writer, e.g.
+    large ones several.  Rows that come from a stored table with the same
+    partitions or buckets are ``arranged``: each task reads few of them, and
+    writes its rows without a shuffle.  ``options`` go to the writer, e.g.
     ``format="csv", options={"sep": "\x01"}`` for a delimited text layout.
     """
     partitions, buckets, sorts = _as_list(partition_by), _as_list(bucket_by), _as_list(sort_by)
     spark = df.sparkSession
     out = df
-    if buckets:
-        if not num_buckets:
-            raise ValueError("num_buckets is required with bucket_by")
+    if buckets and not num_buckets:
+        raise ValueError("num_buckets is required with bucket_by")
+    if buckets and not arranged:
         bucket_id = F.pmod(F.hash(*[F.col(c) for c in buckets]), F.lit(num_buckets))
         if one_file_per_bucket and partitions:
             tasks = max(num_buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -70,7 +73,7 @@ def write_layout(
             spread = files_per_bucket or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // num_buckets)
             piece = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
             out = out.repartition(num_buckets * spread, *[F.col(c) for c in partitions], bucket_id, piece)
-    elif partitions:
+    elif partitions and not arranged:
         out = out.hint("rebalance", *[F.col(c) for c in partitions])
     writer = out.write.mode("overwrite").format(format)
     if compression:
@@ -95,9 +98,9 @@ def with_year_rated(ratings: DataFrame) -> DataFrame:
     return ratings.select(*RATING_COLUMNS, utc_year("timestamp_val").alias("year_rated"))
 
 
-def partition_by_rating(ratings: DataFrame, table: str = "ratings_partitioned") -> DataFrame:
+def partition_by_rating(ratings: DataFrame, table: str = "ratings_partitioned", arranged: bool = False) -> DataFrame:
     """One partition per rating value (NULL and out-of-range values included)."""
-    stored = write_layout(ratings.select(*RATING_COLUMNS), table, partition_by="rating")
+    stored = write_layout(ratings.select(*RATING_COLUMNS), table, partition_by="rating", arranged=arranged)
     return stored.select(*RATING_COLUMNS)
 
 
@@ -110,10 +113,10 @@ def partition_by_gender(users: DataFrame, table: str = "users_partitioned") -> D
     return stored.select("user_id", "age", "occupation", "zipcode", "gender")
 
 
-def partition_by_year(ratings: DataFrame, table: str = "ratings_by_year") -> DataFrame:
+def partition_by_year(ratings: DataFrame, table: str = "ratings_by_year", arranged: bool = False) -> DataFrame:
     """Ratings partitioned by the UTC year they were given (NULL partition for
     NULL timestamps)."""
-    return write_layout(with_year_rated(ratings), table, partition_by="year_rated")
+    return write_layout(with_year_rated(ratings), table, partition_by="year_rated", arranged=arranged)
 
 
 def bucket_ratings(ratings: DataFrame, table: str = "ratings_bucketed", n: int = 10) -> DataFrame:
@@ -142,7 +145,7 @@ def partition_and_bucket(ratings: DataFrame, table: str = "ratings_optimized", n
     return stored.select(*RATING_COLUMNS)
 
 
-def write_sorted_orc(ratings: DataFrame, table: str = "ratings_orc", n: int = 8) -> DataFrame:
+def write_sorted_orc(ratings: DataFrame, table: str = "ratings_orc", n: int = 8, arranged: bool = False) -> DataFrame:
     """Snappy ORC, partitioned by UTC year, bucketed and sorted by user."""
     return write_layout(
         with_year_rated(ratings),
@@ -154,6 +157,7 @@ def write_sorted_orc(ratings: DataFrame, table: str = "ratings_orc", n: int = 8)
         one_file_per_bucket=False,
         format="orc",
         compression="snappy",
+        arranged=arranged,
     )
 
 
@@ -222,18 +226,23 @@ def build_layouts(spark: SparkSession, ratings: DataFrame, users: DataFrame) ->
     check that every copy counts exactly the rows of its source.
 
     Returns one row per table (the two sources and the seven copies)."""
+
+    def from_the_optimized_copy() -> None:
+        # Its files hold one rating and one user bucket each, and those of the
+        # ORC copy one year, so three more copies need no shuffle of their own.
+        stored = partition_and_bucket(ratings)
+        partition_by_rating(stored, arranged=True)
+        partition_by_year(write_sorted_orc(stored, arranged=True), arranged=True)
+
     writes = [
-        lambda: partition_by_rating(ratings),
-        lambda: partition_by_gender(users),
-        lambda: partition_by_year(ratings),
+        from_the_optimized_copy,
         lambda: bucket_ratings(ratings),
+        lambda: partition_by_gender(users),
         lambda: bucket_users(users),
-        lambda: partition_and_bucket(ratings),
-        lambda: write_sorted_orc(ratings),
     ]
-    # The seven writes are independent jobs; submitted together, Spark runs
-    # them side by side on the free executors instead of one after another.
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+    # Independent writes are submitted together: Spark runs them side by side
+    # on the free executors instead of one after another.
+    with small_tasks(spark, ratings.count(), read="32m"), ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for future in [pool.submit(write) for write in writes]:
             future.result()
     for name in LAYOUT_SOURCES:

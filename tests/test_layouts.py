@@ -145,6 +145,22 @@ def test_many_rows_without_a_user_spread_over_files(spark):
         assert files.groupBy("user_id").agg(F.count_distinct(bucket).alias("n")).where("n > 1").count() == 0, name
 
 
+def test_two_shuffles_of_the_ratings_make_all_five_copies(spark, ratings, users, monkeypatch):
+    shuffled, frame = [], type(ratings)
+    for name in ("repartition", "hint"):
+        def noted(df, *args, plain=getattr(frame, name)):
+            shuffled.append(df.columns)
+            return plain(df, *args)
+
+        monkeypatch.setattr(frame, name, noted)
+    layout.build_layouts(spark, ratings, users)
+    assert sum("movie_id" in columns for columns in shuffled) == 2
+    expected = _bag(ratings)
+    for name, source in layout.LAYOUT_SOURCES.items():
+        if source == "ratings":
+            assert _bag(spark.table(name).select(*layout.RATING_COLUMNS)) == expected, name
+
+
 def test_an_empty_gender_is_refused(spark):
     users = spark.createDataFrame([(1, "", 25, 3, "10001")], "user_id int, gender string, age int, occupation int, zipcode string")
     with pytest.raises(Exception, match="empty gender"):
