@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.session import small_tasks
+
 
 def same_movies(movies: DataFrame) -> DataFrame:
     """The smallest id of each movie that is entered several times, with equal
@@ -48,20 +50,22 @@ def curate_ratings(spark: SparkSession, ratings: DataFrame, movies: DataFrame, u
     quarantine holds every other row as it was, with a ``reason``.  Raises a
     ``ValueError`` if both together don't have as many rows as ``ratings``.
     """
-    base = output_dir.rstrip("/")
-    # The joins run once; both tables are made from what they found.
-    judge_ratings(ratings, movies, users).write.parquet(f"{base}/judged")
-    judged = spark.read.parquet(f"{base}/judged")
-    judged.where("reason IS NOT NULL").drop("known_as").write.parquet(f"{base}/quarantine")
-    latest = F.max(F.struct("timestamp_val", "rating")).alias("latest")
-    clean = judged.where("reason IS NULL").groupBy("user_id", "known_as").agg(latest, F.count(F.lit(1)).alias("num_rows"))
-    clean.select(
-        "user_id", F.col("known_as").alias("movie_id"), "latest.rating", "latest.timestamp_val", "num_rows"
-    ).write.parquet(f"{base}/clean")
+    base, landed = output_dir.rstrip("/"), ratings.count()
+    # The joins and the search for the latest rows sort what a task gets.
+    with small_tasks(spark, landed):
+        # The joins run once; both tables are made from what they found.
+        judge_ratings(ratings, movies, users).write.parquet(f"{base}/judged")
+        judged = spark.read.parquet(f"{base}/judged")
+        judged.where("reason IS NOT NULL").drop("known_as").write.parquet(f"{base}/quarantine")
+        latest = F.max(F.struct("timestamp_val", "rating")).alias("latest")
+        clean = judged.where("reason IS NULL").groupBy("user_id", "known_as").agg(latest, F.count(F.lit(1)).alias("num_rows"))
+        clean.select(
+            "user_id", F.col("known_as").alias("movie_id"), "latest.rating", "latest.timestamp_val", "num_rows"
+        ).write.parquet(f"{base}/clean")
 
     written = spark.read.parquet(f"{base}/clean")
     kept = written.agg(F.sum("num_rows")).first()[0] or 0
-    apart, landed = spark.read.parquet(f"{base}/quarantine").count(), ratings.count()
+    apart = spark.read.parquet(f"{base}/quarantine").count()
     if kept + apart != landed:
         raise ValueError(f"{landed} ratings landed, but {kept} are in the clean table and {apart} in quarantine")
     return written

@@ -7,7 +7,9 @@ import os
 import pytest
 
 from marquee.operators.related import related_movies
+from marquee.plans import curation
 from marquee.plans.curation import curate_ratings
+from marquee.session import small_tasks
 from marquee.streaming import rising
 from tests.golden import MOVIES_SCHEMA, RATINGS_SCHEMA, USERS_SCHEMA
 
@@ -34,6 +36,25 @@ def test_curation_fails_if_rows_are_lost(spark, scratch_dir):
         curate_ratings(spark, ratings, spark.createDataFrame(MOVIES, MOVIES_SCHEMA), users, scratch_dir + "/run")
 
 
+def test_curation_runs_in_tasks_of_bounded_size(spark, scratch_dir, monkeypatch):
+    names = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before, seen, judge = [spark.conf.get(name) for name in names], [], curation.judge_ratings
+
+    def noted(*tables):
+        seen.append([spark.conf.get(name) for name in names])
+        return judge(*tables)
+
+    monkeypatch.setattr(curation, "judge_ratings", noted)
+    ratings = spark.createDataFrame([(1, 1, 5, 1)], RATINGS_SCHEMA)
+    users = spark.createDataFrame([(1, "F", 1, 1, "1")], USERS_SCHEMA)
+    curate_ratings(spark, ratings, spark.createDataFrame(MOVIES, MOVIES_SCHEMA), users, scratch_dir + "/run")
+    assert seen == [[before[0], "16m", "16m"]]
+    with pytest.raises(KeyError), small_tasks(spark, 300_000_001):
+        assert spark.conf.get(names[0]) == "301"
+        raise KeyError
+    assert [spark.conf.get(name) for name in names] == before
+
+
 def test_related_movies_by_shared_audience(spark):
     # Users 1-3 like movies 1 and 2, user 1 also 3; user 4 likes 2 alone; a repeat and a re-rate count once.
     likes = [(u, m, 5, 0) for u in (1, 2, 3) for m in (1, 2)] + [(1, 3, 4, 0), (4, 2, 4, 0), (1, 1, 5, 0), (1, 1, 4, 7), (2, 3, 3, 0), (1, 99, 5, 0)]
