@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import utc_month
+from marquee.session import small_tasks
 
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating int, timestamp_val bigint"
+COUNTS_PER_TASK = 250_000
 
 
 def append_counts(counts_dir: str, changed: DataFrame) -> None:
@@ -42,15 +44,19 @@ def follow_ratings(
         .groupBy(utc_month("timestamp_val").alias("month"), "movie_id")
         .agg(F.count(F.lit(1)).alias("num_ratings"))
     )
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _: append_counts(counts_dir, changed))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # The first run settles in how many parts the state is kept.
+    with small_tasks(spark, spark.read.schema(RATINGS_SCHEMA).parquet(ratings_dir).count()):
+        query = (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(lambda changed, _: append_counts(counts_dir, changed))
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     every = spark.read.schema("month date, movie_id bigint, num_ratings bigint").parquet(counts_dir)
+    # All months of a movie stay together, in parts that don't grow with the table.
+    every = every.repartition(1 + every.count() // COUNTS_PER_TASK, "movie_id")
     return every.groupBy("month", "movie_id").agg(F.max("num_ratings").alias("num_ratings"))
 
 
@@ -58,11 +64,10 @@ def rising_movies(counts: DataFrame, movies: DataFrame, k: int = 10) -> DataFram
     """The ``k`` catalogue movies of each month that gained most ratings over the
     month before: ``month, rank, movie_id, title, num_ratings, previous_ratings,
     rise``.  Ties go to more ratings, then to the smaller id."""
-    later = counts.select(F.add_months("month", 1).alias("month"), "movie_id", F.lit(0).cast("long").alias("num_ratings"),
-                          F.col("num_ratings").alias("previous_ratings"))
-    both = counts.withColumn("previous_ratings", F.lit(0).cast("long")).unionByName(later)
-    sums = both.groupBy("month", "movie_id").agg(*[F.sum(c).alias(c) for c in ("num_ratings", "previous_ratings")])
-    rising = sums.withColumn("rise", F.col("num_ratings") - F.col("previous_ratings")).where("rise > 0")
+    by_month = Window.partitionBy("movie_id").orderBy("month")
+    month_before = F.lag("month").over(by_month) == F.add_months("month", -1)
+    previous = F.when(month_before, F.lag("num_ratings").over(by_month)).otherwise(0)
+    rising = counts.withColumn("previous_ratings", previous).withColumn("rise", F.col("num_ratings") - F.col("previous_ratings")).where("rise > 0")
     order = Window.partitionBy("month").orderBy(F.desc("rise"), F.desc("num_ratings"), "movie_id")
     known = rising.join(movies.select("movie_id", "title"), "movie_id")
     return known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

@@ -89,3 +89,17 @@ def test_rising_movies_after_late_rows_and_a_stop_inside_a_batch(spark, scratch_
     assert sorted((str(r.month), r.rank, r.movie_id, r.num_ratings, r.previous_ratings, r.rise) for r in found.collect()) == [
         ("2001-01-01", 1, 3, 2, 0, 2), ("2001-01-01", 2, 1, 1, 0, 1), ("2001-02-01", 1, 1, 3, 1, 2)
     ]
+
+
+def test_counts_are_divided_by_their_number_and_a_month_may_be_missing(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(rising, "COUNTS_PER_TASK", 2)
+    january, march, april = 978307200, 983404800, 986083200
+    rows = [(1, 1, 5, january), (2, 1, 5, january), (1, 1, 5, march), *[(u, 1, 5, april) for u in (1, 2, 3)]]
+    landing, counts, progress = (os.path.join(scratch_dir, name) for name in ("landing", "counts", "progress"))
+    spark.createDataFrame(rows, RATINGS_SCHEMA).write.parquet(landing)
+    result = rising.follow_ratings(spark, landing, counts, progress)
+    assert result.rdd.getNumPartitions() == 2
+    found = rising.rising_movies(result, spark.createDataFrame(MOVIES, MOVIES_SCHEMA))
+    assert sorted((str(r.month), r.previous_ratings, r.rise) for r in found.collect()) == [
+        ("2001-01-01", 0, 2), ("2001-03-01", 0, 1), ("2001-04-01", 1, 2)
+    ]
